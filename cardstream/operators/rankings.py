@@ -35,18 +35,19 @@ def top_cities_by_amount(city_perf: DataFrame, k: int = 10) -> DataFrame:
                        ["merchant_city", "merchant_state", "total_amount", "transaction_count"])
 
 
-_MERCHANT_KEYS = [F.col("merchant_name").asc_nulls_last(), F.col("merchant_city").asc_nulls_last(),
-                  F.col("mcc").asc_nulls_last()]
+def _merchant_keys() -> list:
+    return [F.col("merchant_name").asc_nulls_last(), F.col("merchant_city").asc_nulls_last(),
+            F.col("mcc").asc_nulls_last()]
 
 
 def top_merchants_by_amount(merchant_perf: DataFrame, k: int = 10) -> DataFrame:
-    order = [F.col("total_amount").desc_nulls_last()] + _MERCHANT_KEYS
+    order = [F.col("total_amount").desc_nulls_last()] + _merchant_keys()
     return _ranked_top(merchant_perf, order, k,
                        ["merchant_name", "merchant_city", "mcc", "total_amount", "transaction_count"])
 
 
 def top_merchants_by_count(merchant_perf: DataFrame, k: int = 10) -> DataFrame:
-    order = [F.col("transaction_count").desc()] + _MERCHANT_KEYS
+    order = [F.col("transaction_count").desc()] + _merchant_keys()
     return _ranked_top(merchant_perf, order, k,
                        ["merchant_name", "merchant_city", "mcc", "transaction_count", "total_amount"])
 
