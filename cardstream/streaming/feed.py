@@ -28,10 +28,16 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# Writing: null becomes an empty field, '' an empty quoted field.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# Reading: an empty field is null and an empty quoted field is ''.  The
+# null marker is a character that never occurs in text, so the reader keeps
+# the two apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 DEFAULT_INTERVAL = "10 seconds"
 
 
@@ -41,7 +47,7 @@ def enriched_feed(messages: DataFrame, columns: Sequence[str] = ENRICHED_COLUMNS
 
 def start_csv_sink(feed: DataFrame, sink_path: str, checkpoint: str, *, catch_up: bool = True,
                    interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-    writer = (feed.writeStream.format("csv").options(**CSV_OPTIONS)
+    writer = (feed.writeStream.format("csv").options(**CSV_WRITE_OPTIONS)
               .outputMode("append").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime=interval)
     return writer.start(sink_path)
@@ -87,4 +93,4 @@ def run_feed(spark: SparkSession, messages: DataFrame, sink_path: str, checkpoin
 
 def read_parts(spark: SparkSession, sink_path: str) -> DataFrame:
     """Committed parts of the sink read back with their header (honours the commit log)."""
-    return spark.read.schema(ENRICHED_SCHEMA).options(**CSV_OPTIONS).csv(sink_path)
+    return spark.read.schema(ENRICHED_SCHEMA).options(**CSV_READ_OPTIONS).csv(sink_path)
