@@ -220,3 +220,23 @@ def card_sliding_velocity(spark, data_dir):
 
 def card_velocity_alerts(spark, data_dir):
     return card_windows.card_velocity_alerts(transactions(spark, data_dir))
+
+
+# Learned views and linked users ----------------------------------------------
+
+def fraud_scoring(spark, data_dir):
+    """Train on rows dated before March 2024, save the model, reload it and score the rest."""
+    from cardstream.operators import models
+    from cardstream.session import new_run_dir
+    model_path = f"{new_run_dir(spark, 'fraud_model')}/model"
+    return models.score_later_rows(transactions(spark, data_dir), model_path)
+
+
+def user_spend_segments(spark, data_dir):
+    from cardstream.operators import models
+    return models.spend_segments(transactions(spark, data_dir))
+
+
+def shared_card_user_groups(spark, data_dir):
+    from cardstream.operators import graph
+    return graph.shared_card_groups(decoded(spark, data_dir))
