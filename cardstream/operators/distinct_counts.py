@@ -64,8 +64,11 @@ def approx_unique_users_by_city(txns: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
     An HLL sketch per group: fixed-size, mergeable state that works as
     streaming state and across partial aggregates.
     """
+    # The sketch skips empty strings; a fixed prefix keeps '' countable and
+    # values distinct.  Nulls stay null and are not counted.
+    user = F.concat(F.lit("u:"), F.col("user_id"))
     return txns.groupBy("merchant_city", "merchant_state").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("unique_users_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_k)).alias("unique_users_estimate"))
 
 
 # percentile_approx accuracy: rank error at most n / accuracy.

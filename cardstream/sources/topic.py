@@ -25,8 +25,18 @@ ENVELOPE_COLUMNS = ["log_partition", "log_offset", "message_key", "kafka_timesta
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a topic stored as Parquet (a file or a folder of files)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    """Batch read of a topic stored as Parquet (a file or a folder of files).
+
+    A large topic scans as many splits.  A topic stored as a few unsplittable
+    files would put all decoding on a few cores, so such a scan is spread
+    round-robin over the cluster's parallelism first; a scan that already has
+    enough splits is left alone and costs no shuffle.
+    """
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def stream_messages(spark: SparkSession, path: str, *, glob: str | None = None,
