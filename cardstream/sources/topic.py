@@ -5,7 +5,7 @@ the same envelope (``log_offset, log_partition, msg_key, msg_value,
 broker_ts``).  Everything after the source is shared, so batch jobs and
 streams decode and enrich messages with the same expressions.
 
-Decoding follows the wire contract of the producer: ``msg_value`` is a UTF-8
+Decoding follows the wire format of the producer: ``msg_value`` is a UTF-8
 JSON object with the 17 transaction fields.  A field that is missing, JSON
 null or of the wrong type becomes null while the other fields keep their
 values; a value that is not a JSON object gives 17 nulls, and the row is still
@@ -81,7 +81,7 @@ def decoded_struct(value: Column) -> Column:
 
 def _clean_amount(amount: Column) -> Column:
     # JSON has no NaN or infinity; Spark's parser accepts them from strings,
-    # which the wire contract treats as the wrong type.
+    # which the wire format treats as the wrong type.
     return F.when(~(F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))), amount)
 
 
