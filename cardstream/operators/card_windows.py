@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cardstream.functions.measures import is_fraud, money_sum
 from cardstream.operators.time_series import with_transaction_time
+from cardstream.session import work_root
 
 MICROS_PER_SECOND = 1_000_000
 DAY_MICROS = 86_400 * MICROS_PER_SECOND
@@ -36,17 +37,39 @@ def _bucket(ts: str, width_micros: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(width_micros)).cast("long")
 
 
-def _with_previous_time(rows: DataFrame, bucket_micros: int) -> DataFrame:
+_ORDERED_COLUMNS = ["log_partition", "log_offset", "card_number", "transaction_time", "amount",
+                    "is_fraud"]
+
+
+def _bucketed_rows(txns: DataFrame, bucket_micros: int) -> DataFrame:
+    """Timed card rows shuffled once by (card, bucket), re-deliveries dropped in place.
+
+    Copies of a message are identical rows, so they share a (card, bucket)
+    partition and are removed there without another shuffle.  The few columns
+    the ordered operators need are checkpointed once, keeping their
+    partitioning: every later branch (in-bucket windows, per-bucket
+    summaries, the joins between them) reads them instead of decoding the
+    topic again, and a lost executor does not send the job back to the scan.
+    """
+    work_root(txns.sparkSession)
+    timed = with_transaction_time(txns).where(F.col("card_number").isNotNull())
+    b = timed.select(*_ORDERED_COLUMNS).withColumn("_b", _bucket("transaction_time", bucket_micros))
+    return (b.repartition("card_number", "_b")
+            .dropDuplicates(["card_number", "_b", "log_partition", "log_offset"])
+            .checkpoint())
+
+
+def _with_previous_time(rows: DataFrame) -> DataFrame:
     """Add ``_prev_t``: transaction_time of the card's previous row.
 
     Order is (transaction_time, log_partition, log_offset).  Inside a bucket
     this is a lag; the first row of a bucket takes the last time of the
-    card's previous non-empty bucket from a per-bucket summary.
+    card's previous non-empty bucket from a per-bucket summary (one row per
+    card and bucket, so its window per card is small).
     """
-    b = rows.withColumn("_b", _bucket("transaction_time", bucket_micros))
     w = Window.partitionBy("card_number", "_b").orderBy("transaction_time", "log_partition",
                                                         "log_offset")
-    b = b.withColumn("_lag_t", F.lag("transaction_time").over(w))
+    b = rows.withColumn("_lag_t", F.lag("transaction_time").over(w))
     last_per_bucket = b.groupBy("card_number", "_b").agg(F.max("transaction_time").alias("_last_t"))
     wb = Window.partitionBy("card_number").orderBy("_b")
     carry = last_per_bucket.select(
@@ -58,7 +81,7 @@ def _with_previous_time(rows: DataFrame, bucket_micros: int) -> DataFrame:
 
 def card_txn_gaps(txns: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
     """Seconds since the same card's previous transaction, for every transaction."""
-    rows = _with_previous_time(card_rows(txns), bucket_micros)
+    rows = _with_previous_time(_bucketed_rows(txns, bucket_micros))
     gap = F.unix_seconds("transaction_time") - F.unix_seconds("_prev_t")
     return rows.select("log_partition", "log_offset", "card_number", "transaction_time",
                        gap.cast("long").alias("gap_seconds"))
@@ -67,7 +90,7 @@ def card_txn_gaps(txns: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame
 def card_spend_sessions(txns: DataFrame, gap_minutes: int = 30,
                         bucket_micros: int = DAY_MICROS) -> DataFrame:
     """Sessions per card: a new one starts after ``gap_minutes`` or more of silence."""
-    rows = _with_previous_time(card_rows(txns), bucket_micros)
+    rows = _with_previous_time(_bucketed_rows(txns, bucket_micros))
     gap_us = gap_minutes * 60 * MICROS_PER_SECOND
     starts = (F.col("_prev_t").isNull()
               | ((F.unix_micros("transaction_time") - F.unix_micros("_prev_t")) >= F.lit(gap_us)))
@@ -79,7 +102,6 @@ def card_spend_sessions(txns: DataFrame, gap_minutes: int = 30,
     # Partial sessions per bucket; rows before the bucket's first start belong
     # to the session carried in from earlier buckets.
     pieces = rows.groupBy("card_number", "_b", "_local_start").agg(
-        F.min("transaction_time").alias("_first"),
         F.max("transaction_time").alias("_last"),
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("amount").cast("decimal(18,2)")).alias("_cents"),
@@ -123,12 +145,15 @@ def card_velocity_alerts(txns: DataFrame, span_minutes: int = 10, min_count: int
     span_us = span_minutes * 60 * MICROS_PER_SECOND
     if bucket_micros < span_us:
         raise ValueError("bucket width must be at least the span")
-    rows = card_rows(txns).withColumn("_us", F.unix_micros("transaction_time"))
+    timed = (with_transaction_time(txns).where(F.col("card_number").isNotNull())
+             .withColumn("_us", F.unix_micros("transaction_time")))
     own = F.floor(F.col("_us") / F.lit(bucket_micros)).cast("long")
     near_end = F.col("_us") >= (own + 1) * F.lit(bucket_micros) - F.lit(span_us)
     shifts = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    spread = (rows.withColumn("_shift", F.explode(shifts))
-              .withColumn("_b", own + F.col("_shift")))
+    spread = (timed.withColumn("_shift", F.explode(shifts))
+              .withColumn("_b", own + F.col("_shift"))
+              .repartition("card_number", "_b")
+              .dropDuplicates(["card_number", "_b", "log_partition", "log_offset"]))
     w = Window.partitionBy("card_number", "_b").orderBy("_us").rangeBetween(-span_us, 0)
     counted = spread.withColumn("recent_count", F.count(F.lit(1)).over(w))
     return (counted.where((F.col("_shift") == 0) & (F.col("recent_count") >= min_count))
