@@ -13,7 +13,7 @@ costs one partial row per task, not a hot reducer.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +29,17 @@ class Analysis:
     aggs: Callable[[], list[Column]]
     finish: Callable[[DataFrame, list[str]], DataFrame]
     row_filter: Callable[[], Column] | None = None
-    columns: tuple[str, ...] = field(default=())
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        """Group rows (batch or stream) and return the finished measures."""
+    def aggregate(self, rows: DataFrame, now: Column | None = None) -> DataFrame:
+        """Group rows (batch or stream) and return the finished measures.
+
+        ``now`` fixes analysis_timestamp (for reproducible runs); by default it
+        is the time the batch is computed.
+        """
         if self.row_filter is not None:
             rows = rows.where(self.row_filter())
         grouped = rows.groupBy(*self.keys).agg(*self.aggs())
-        return tag(self.finish(grouped, list(self.keys)), self.name)
+        return tag(self.finish(grouped, list(self.keys)), self.name, now)
 
 
 def tag(df: DataFrame, name: str, now: Column | None = None) -> DataFrame:

@@ -133,3 +133,30 @@ def test_bronze_to_gold_covers_every_message(spark, sf001):
     for name in ("hourly_patterns", "city_performance", "merchant_performance", "user_behavior",
                  "weekend_analysis"):
         assert out[name].rows_covered == n
+
+
+def test_bronze_follows_new_topic_files(spark, sf0001, scratch):
+    """A continuous bronze query picks up topic files that arrive after it started."""
+    msgs = read_messages(spark, f"{sf0001}/card_messages.parquet")
+    topic = f"{scratch}/topic"
+    first, second = msgs.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{topic}/part-a")
+    from cardstream.sources.topic import stream_messages
+    q = bronze.start_bronze(stream_messages(spark, f"{topic}/*"), f"{scratch}/bronze",
+                            f"{scratch}/cp", catch_up=False, interval="1 second")
+    try:
+        q.processAllAvailable()
+        n1 = spark.read.parquet(f"{scratch}/bronze").count()
+        second.write.parquet(f"{topic}/part-b")
+        q.processAllAvailable()
+        n2 = spark.read.parquet(f"{scratch}/bronze").count()
+    finally:
+        q.stop()
+    assert n1 == first.count() and n2 == msgs.count()
+
+
+def test_fixed_clock_gives_reproducible_gold(spark, sf0001):
+    fixed = F.lit("2024-04-01 00:00:00").cast("timestamp")
+    rows = batch.transactions(spark, sf0001)
+    a = ANALYSES["hourly_patterns"].aggregate(rows, now=fixed).collect()
+    assert {r.analysis_timestamp for r in a} == {pd.Timestamp("2024-04-01").to_pydatetime()}
