@@ -26,7 +26,7 @@ def csv_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish accepted records to a fresh topic folder; return the messages sent."""
-    records = ingest.ingest(read_table(spark, data_dir, RAW_LINES)).persist()
+    records = ingest.ingest(read_table(spark, data_dir, RAW_LINES))
     messages = ingest.encode_messages(records)
     ingest.publish_to_folder(messages, f"{new_run_dir(spark, 'topic')}/transactions")
     return messages

@@ -63,3 +63,19 @@ def test_heavy_merchants(spark, sf001):
     for k, e in got_keys.items():
         assert exact[k] >= 0.009 * total
         assert abs(e - exact[k]) <= 0.001 * total
+
+
+def test_unique_users_sketch_runs_as_streaming_state(spark, sf001, scratch):
+    """The HLL estimate works inside a streaming aggregate and ends equal to the batch one."""
+    from cardstream.operators.distinct_counts import approx_unique_users_by_city
+    from cardstream.plans.streams import topic_stream
+    from cardstream.sources.topic import bronze_rows
+    stream = approx_unique_users_by_city(bronze_rows(topic_stream(spark, sf001)))
+    q = (stream.writeStream.outputMode("complete").format("memory").queryName("hll_by_city")
+         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("hll_by_city").toPandas()
+    want = batch.approx_unique_users_by_city(spark, sf001).toPandas()
+    g = {_key(r, KEY_CITY): r["unique_users_estimate"] for _, r in got.iterrows()}
+    w = {_key(r, KEY_CITY): r["unique_users_estimate"] for _, r in want.iterrows()}
+    assert g == w
