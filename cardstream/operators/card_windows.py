@@ -159,3 +159,14 @@ def card_velocity_alerts(txns: DataFrame, span_minutes: int = 10, min_count: int
     return (counted.where((F.col("_shift") == 0) & (F.col("recent_count") >= min_count))
             .select("log_partition", "log_offset", "card_number", "transaction_time",
                     "recent_count"))
+
+
+def card_idle_reactivation(txns: DataFrame, idle_days: int = 30,
+                           bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """Transactions on a card whose previous transaction was ``idle_days`` or more earlier.
+
+    A card used again after a long silence is a common sign of a takeover.
+    """
+    gaps = card_txn_gaps(txns, bucket_micros)
+    return (gaps.where(F.col("gap_seconds") >= F.lit(idle_days * 86_400))
+            .withColumnRenamed("gap_seconds", "idle_seconds"))

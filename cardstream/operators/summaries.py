@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardstream.functions.enrich import real_date
-from cardstream.functions.measures import is_fraud, money_sum, standard_measures
+from cardstream.functions.measures import is_fraud, money_sum, rate, standard_measures
 
 
 def by_key(txns: DataFrame, *keys: str) -> DataFrame:
@@ -119,3 +119,18 @@ def card_activity(txns: DataFrame) -> DataFrame:
                 F.min("kafka_timestamp").alias("first_seen"),
                 F.max("kafka_timestamp").alias("last_seen"),
             ))
+
+
+def merchant_refunds(txns: DataFrame) -> DataFrame:
+    """Refund activity per merchant (name, city, code): negative amounts are refunds.
+
+    refund_count and refunded_amount (the refunds' total, as a positive sum in
+    cents) next to all rows and the share of rows that are refunds.
+    """
+    refund = F.col("amount") < F.lit(0)
+    agg = txns.groupBy("merchant_name", "merchant_city", "mcc").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.count_if(refund).alias("refund_count"),
+        (-money_sum(F.when(refund, F.col("amount")))).alias("refunded_amount"),
+    )
+    return agg.withColumn("refund_rate", rate("refund_count", "transaction_count"))

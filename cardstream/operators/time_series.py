@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardstream.functions.enrich import transaction_time, utc_date
-from cardstream.functions.measures import finish_standard, rate, standard_aggs
+from cardstream.functions.enrich import real_date, transaction_time, utc_date
+from cardstream.functions.measures import finish_standard, is_fraud, rate, standard_aggs
 from cardstream.operators.summaries import daily_volume
 
 
@@ -64,3 +64,23 @@ def user_first_last_seen(txns: DataFrame) -> DataFrame:
         F.count_distinct(utc_date("transaction_time")).alias("active_days"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
+
+
+def merchant_weekly_fraud_trend(txns: DataFrame, weeks: int = 4) -> DataFrame:
+    """Weekly fraud rate per merchant (name, city) and the rate over its trailing weeks.
+
+    Weeks start on Monday.  The trailing window runs over the merchant's own
+    weekly rows (at most one per calendar week), so it stays small.
+    """
+    dated = txns.withColumn("_d", real_date()).where(F.col("_d").isNotNull())
+    week = F.date_sub(F.col("_d"), F.pmod(F.dayofweek("_d") + F.lit(5), F.lit(7)))
+    weekly = dated.groupBy("merchant_name", "merchant_city", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.count_if(is_fraud()).alias("fraud_count"))
+    w = (Window.partitionBy("merchant_name", "merchant_city")
+         .orderBy(F.unix_date("week_start")).rangeBetween(-7 * (weeks - 1), Window.currentRow))
+    return weekly.select(
+        "merchant_name", "merchant_city", "week_start", "transaction_count", "fraud_count",
+        rate("fraud_count", "transaction_count").alias("fraud_rate"),
+        rate(F.sum("fraud_count").over(w), F.sum("transaction_count").over(w)).alias(
+            "trailing_4w_rate"))

@@ -240,3 +240,17 @@ def user_spend_segments(spark, data_dir):
 def shared_card_user_groups(spark, data_dir):
     from cardstream.operators import graph
     return graph.shared_card_groups(decoded(spark, data_dir))
+
+
+# Further reports ------------------------------------------------------------------
+
+def merchant_refund_summary(spark, data_dir):
+    return summaries.merchant_refunds(transactions(spark, data_dir))
+
+
+def card_idle_reactivation(spark, data_dir):
+    return card_windows.card_idle_reactivation(transactions(spark, data_dir))
+
+
+def merchant_weekly_fraud_trend(spark, data_dir):
+    return time_series.merchant_weekly_fraud_trend(transactions(spark, data_dir))
