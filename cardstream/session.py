@@ -42,3 +42,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(table_path(data_dir, name))
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> str | None:
+    """Keep streaming state in RocksDB instead of executor memory; returns the old setting.
+
+    All-history gold aggregates keep one state row per key for ever; with
+    many users or merchants RocksDB keeps that state on local disk with a
+    small memory footprint.  Set it before a query first starts: a
+    checkpoint stays with the provider it was created with.
+    """
+    old = spark.conf.get(STATE_PROVIDER_CONF, None)
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    return old

@@ -160,3 +160,19 @@ def test_fixed_clock_gives_reproducible_gold(spark, sf0001):
     rows = batch.transactions(spark, sf0001)
     a = ANALYSES["hourly_patterns"].aggregate(rows, now=fixed).collect()
     assert {r.analysis_timestamp for r in a} == {pd.Timestamp("2024-04-01").to_pydatetime()}
+
+
+def test_gold_stream_on_rocksdb_state(spark, sf0001, scratch):
+    from cardstream.session import STATE_PROVIDER_CONF, use_rocksdb_state
+    old = use_rocksdb_state(spark)
+    try:
+        bronze.run_bronze(streams.topic_stream(spark, sf0001), f"{scratch}/bronze", f"{scratch}/bcp")
+        got = gold.run_gold(spark, f"{scratch}/bronze", "user_behavior", f"{scratch}/gold",
+                            f"{scratch}/gcp").toPandas()
+    finally:
+        if old is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, old)
+    want = batch.user_behavior_batch(spark, sf0001).toPandas()
+    assert diff(got, want, MEASURES["user_behavior"]) is None
