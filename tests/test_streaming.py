@@ -176,3 +176,38 @@ def test_gold_stream_on_rocksdb_state(spark, sf0001, scratch):
             spark.conf.set(STATE_PROVIDER_CONF, old)
     want = batch.user_behavior_batch(spark, sf0001).toPandas()
     assert diff(got, want, MEASURES["user_behavior"]) is None
+
+
+def test_feed_stops_when_either_sink_stops(spark, sf0001, scratch):
+    """Continuous feed: stopping the console query ends the run and stops the CSV sink too."""
+    import threading
+    import time
+
+    from cardstream.streaming import feed
+    done = {}
+
+    def run():
+        try:
+            feed.run_feed(spark, streams.topic_stream(spark, sf0001), f"{scratch}/parts",
+                          f"{scratch}/cp", catch_up=False)
+            done["ok"] = True
+        except Exception as exc:  # recorded for the assertion below
+            done["error"] = exc
+
+    t = threading.Thread(target=run, daemon=True)
+    t.start()
+    deadline = time.time() + 120
+    while time.time() < deadline and len(spark.streams.active) < 2:
+        time.sleep(0.5)
+    queries = list(spark.streams.active)
+    assert len(queries) == 2
+    for q in queries:
+        q.processAllAvailable()
+    console = [q for q in queries if q.lastProgress and q.lastProgress["sink"]["description"].startswith(
+        "org.apache.spark.sql.execution.streaming.ConsoleTable")]
+    (console[0] if console else queries[-1]).stop()
+    t.join(60)
+    assert not t.is_alive() and done.get("ok")
+    assert not spark.streams.active
+    assert feed.read_parts(spark, f"{scratch}/parts").count() == spark.read.parquet(
+        f"{sf0001}/card_messages.parquet").count()
