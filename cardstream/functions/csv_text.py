@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # A comma outside double quotes (an even number of quotes follows it).
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A quoted section where a quote inside is doubled ("") -- standard CSV.
-_QUOTED_DOUBLED = r'"(?:[^"]|"")*"'
 # A quoted section where a backslash escapes the next character; an
 # unterminated section runs to the end of the line.
 _QUOTED_BACKSLASH = r'"(?:[^"\\]|\\.)*(?:"|\\?$)'
@@ -47,12 +45,6 @@ def split_fields(line: Column) -> Column:
         F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f))
 
 
-def count_fields_doubled_quotes(line: Column) -> Column:
-    """Field count of a standard CSV line (quotes doubled inside quoted values)."""
-    outside = F.regexp_replace(line, _QUOTED_DOUBLED, "")
-    return (F.length(outside) - F.length(F.regexp_replace(outside, ",", "")) + 1).cast("int")
-
-
 def count_fields_backslash_quotes(line: Column) -> Column:
     """Field count counting commas outside quotes; inside quotes a backslash
     escapes the next character."""

@@ -32,7 +32,6 @@ TRANSACTION_FIELDS: list[tuple[str, T.DataType]] = [
 FIELD_NAMES: list[str] = [name for name, _ in TRANSACTION_FIELDS]
 INTEGER_FIELDS = ("year", "month", "day")
 NUMBER_FIELDS = ("year", "month", "day", "amount")
-STRING_FIELDS = tuple(n for n in FIELD_NAMES if n not in NUMBER_FIELDS)
 
 TRANSACTION_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in TRANSACTION_FIELDS])
 

@@ -21,9 +21,6 @@ from cardstream.functions.enrich import enrich_columns
 from cardstream.schema import (BRONZE_COLUMNS, FIELD_NAMES, MESSAGE_SCHEMA,
                                TRANSACTION_SCHEMA)
 
-ENVELOPE_COLUMNS = ["log_partition", "log_offset", "message_key", "kafka_timestamp"]
-
-
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a topic stored as Parquet (a file or a folder of files).
 
