@@ -115,6 +115,19 @@ def score_later_rows(txns: DataFrame, model_path: str, split_date: str = SPLIT_D
     return fraud_score(model, later, hist).select("log_partition", "log_offset", "fraud_score", "label")
 
 
+def score_stream(model_path: str, stream_rows: DataFrame, hist: dict[str, DataFrame],
+                 split_date: str = SPLIT_DATE) -> DataFrame:
+    """Score new enriched rows of a stream with the saved model.
+
+    The history tables are static, so each micro-batch joins them like a
+    lookup; rows dated before ``split_date`` belong to the training period
+    and are not scored.
+    """
+    model = PipelineModel.load(model_path)
+    later = labelled(stream_rows).where(F.col("txn_date") >= F.lit(split_date).cast("date"))
+    return fraud_score(model, later, hist).select("log_partition", "log_offset", "fraud_score", "label")
+
+
 def roc_auc(scored: DataFrame, score: str = "fraud_score", label: str = "label") -> float:
     """Area under the ROC curve, from Spark's evaluator."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
