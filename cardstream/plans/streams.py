@@ -112,12 +112,13 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_totals_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch, the cumulative merchant totals of only the keys that batch changed.
 
-    Bronze holds one file per topic partition and is replayed one file per
-    micro-batch, so the update stream has several batches to show.
+    Bronze holds a few files, each with whole topic partitions, and is
+    replayed one file per micro-batch, so the update stream has several
+    batches to show.
     """
     run = new_run_dir(spark, "running_totals")
     bronze.run_bronze(topic_stream(spark, data_dir), f"{run}/bronze", f"{run}/bronze_checkpoint",
-                      files_by_partition=12)
+                      files_by_partition=4)
     spec = ANALYSES["merchant_performance"]
     stream = bronze.read_bronze_stream(spark, f"{run}/bronze", max_files_per_trigger=1)
     log = gold.BatchLog(spark, f"{run}/updates")
@@ -143,8 +144,12 @@ def feed_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     record = log.writer()
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.show(20, truncate=False)
-        record(batch.agg(F.count(F.lit(1)).alias("rows")), batch_id)
+        batch.persist()
+        try:
+            batch.show(20, truncate=False)
+            record(batch.agg(F.count(F.lit(1)).alias("rows")), batch_id)
+        finally:
+            batch.unpersist()
 
     q = (rows.writeStream.foreachBatch(show).option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True).start())
