@@ -41,7 +41,14 @@ def enriched_transactions(spark, data_dir):
 
 
 def malformed_message_quarantine(spark, data_dir):
-    return topic_health.quarantine(messages(spark, data_dir))
+    """Write the quarantine table of undecodable messages and return it.
+
+    Bronze still receives these messages, as rows of null fields.
+    """
+    from cardstream.session import new_run_dir
+    path = f"{new_run_dir(spark, 'quarantine')}/messages"
+    topic_health.quarantine(messages(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def schema_drift_report(spark, data_dir):
@@ -225,11 +232,19 @@ def card_velocity_alerts(spark, data_dir):
 # Learned views and linked users ----------------------------------------------
 
 def fraud_scoring(spark, data_dir):
-    """Train on rows dated before March 2024, save the model, reload it and score the rest."""
+    """Train on rows dated before March 2024 and save the model; then score the topic
+    stream's later rows with the reloaded model and return the scores table."""
     from cardstream.operators import models
+    from cardstream.plans.streams import topic_stream
     from cardstream.session import new_run_dir
-    model_path = f"{new_run_dir(spark, 'fraud_model')}/model"
-    return models.score_later_rows(transactions(spark, data_dir), model_path)
+    run = new_run_dir(spark, "fraud_model")
+    train, _ = models.split(transactions(spark, data_dir))
+    hist = models.history(train)
+    models.train_fraud_model(train, hist, f"{run}/model")
+    scores = models.score_stream(f"{run}/model", topic.bronze_rows(topic_stream(spark, data_dir)), hist)
+    (scores.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint")
+     .trigger(availableNow=True).start(f"{run}/scores").awaitTermination())
+    return spark.read.parquet(f"{run}/scores")
 
 
 def user_spend_segments(spark, data_dir):

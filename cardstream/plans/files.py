@@ -17,7 +17,10 @@ GOLD_MERCHANT_PRIOR = "gold_merchant_prior"
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest(read_table(spark, data_dir, RAW_LINES))
+    """Accepted records; rejected lines are written to a quarantine table with their reason."""
+    lines = read_table(spark, data_dir, RAW_LINES)
+    ingest.rejects(lines).write.parquet(f"{new_run_dir(spark, 'csv_quarantine')}/rejects")
+    return ingest.ingest(lines)
 
 
 def csv_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +28,15 @@ def csv_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish accepted records to a fresh topic folder; return the messages sent."""
-    records = ingest.ingest(read_table(spark, data_dir, RAW_LINES))
-    messages = ingest.encode_messages(records)
-    ingest.publish_to_folder(messages, f"{new_run_dir(spark, 'topic')}/transactions")
+    """Publish accepted records to a fresh topic folder; return the messages sent.
+
+    Rejected lines go to a quarantine table next to the topic, with their reason.
+    """
+    lines = read_table(spark, data_dir, RAW_LINES)
+    run = new_run_dir(spark, "topic")
+    ingest.rejects(lines).write.parquet(f"{run}/rejects")
+    messages = ingest.encode_messages(ingest.ingest(lines))
+    ingest.publish_to_folder(messages, f"{run}/transactions")
     return messages
 
 

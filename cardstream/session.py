@@ -1,9 +1,9 @@
 """Session helpers: where jobs keep checkpoints, state and their own tables.
 
 On a cluster every job writes under the shared folder named by
-``spark.checkpoint.dir``.  Only when a session has no such setting (a local
-test run) do we make one, so nothing lands on a machine-local folder on a
-cluster.
+``spark.checkpoint.dir``.  Only a local session without that setting (a test
+run) gets a temporary folder; a cluster session without it is an error, so
+nothing lands on a machine-local folder on a cluster.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cardstream-")
         spark.conf.set(CHECKPOINT_CONF, root)
     root = root.rstrip("/")
