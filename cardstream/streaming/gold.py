@@ -42,9 +42,14 @@ def upsert_batches(store: GoldStore, keys: Iterable[str]) -> Callable[[DataFrame
 
 
 def start_gold(spark: SparkSession, bronze: DataFrame, analysis: Analysis, gold_path: str,
-               checkpoint: str, *, catch_up: bool = True,
-               interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Keep one analysis up to date in its gold store."""
+               checkpoint: str, *, catch_up: bool = True, interval: str = DEFAULT_INTERVAL,
+               state_partitions: int | None = None) -> StreamingQuery:
+    """Keep one analysis up to date in its gold store.
+
+    ``state_partitions`` sizes the aggregate's state when the checkpoint is
+    new (it is fixed by the checkpoint afterwards); by default the session's
+    shuffle partitions are used.
+    """
     store = GoldStore(spark, gold_path)
     writer = (analysis.aggregate(bronze).writeStream
               .outputMode("update")
@@ -52,7 +57,15 @@ def start_gold(spark: SparkSession, bronze: DataFrame, analysis: Analysis, gold_
               .option("checkpointLocation", checkpoint)
               .queryName(f"gold_{analysis.name}_{abs(hash(gold_path)) % 10**8}"))
     writer = writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime=interval)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
 
 
 def run_gold(spark: SparkSession, bronze_path: str, name: str, gold_path: str, checkpoint: str, *,

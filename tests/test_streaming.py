@@ -211,3 +211,15 @@ def test_feed_stops_when_either_sink_stops(spark, sf0001, scratch):
     assert not spark.streams.active
     assert feed.read_parts(spark, f"{scratch}/parts").count() == spark.read.parquet(
         f"{sf0001}/card_messages.parquet").count()
+
+
+def test_state_partitions_fixed_at_first_start(spark, sf0001, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    bronze.run_bronze(streams.topic_stream(spark, sf0001), f"{scratch}/bronze", f"{scratch}/bcp")
+    q = gold.start_gold(spark, bronze.read_bronze_stream(spark, f"{scratch}/bronze"),
+                        ANALYSES["hourly_patterns"], f"{scratch}/gold", f"{scratch}/gcp",
+                        state_partitions=3)
+    q.awaitTermination()
+    import os
+    assert len([d for d in os.listdir(f"{scratch}/gcp/state/0") if d.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
