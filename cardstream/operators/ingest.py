@@ -151,9 +151,18 @@ def publish_to_folder(messages: DataFrame, topic_path: str, mode: str = "append"
     envelope.write.mode(mode).parquet(topic_path)
 
 
+def to_kafka_rows(messages: DataFrame) -> DataFrame:
+    """Encoded messages as the Kafka sink expects them: UTF-8 ``key`` and ``value``."""
+    return messages.select(F.encode(F.col("msg_key"), "UTF-8").alias("key"),
+                           F.encode(F.col("msg_value"), "UTF-8").alias("value"))
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Write encoded messages to Kafka (needs the Spark Kafka connector)."""
-    (messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Write encoded messages to Kafka (needs the Spark Kafka connector).
+
+    The producer's partitioner places equal keys in one partition.
+    """
+    (to_kafka_rows(messages)
      .write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic)

@@ -62,6 +62,11 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, *,
            .option("startingOffsets", starting_offsets)
            .option("failOnDataLoss", "true")
            .load())
+    return from_kafka_rows(raw)
+
+
+def from_kafka_rows(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (key, value, partition, offset, timestamp, ...) in the topic file layout."""
     return raw.select(
         F.col("offset").alias("log_offset"),
         F.col("partition").alias("log_partition"),

@@ -22,7 +22,7 @@ def _brute_ingest(lines: pd.DataFrame):
     accepted, rejected = [], []
     for name, grp in lines.sort_values("line_no").groupby("file_name"):
         rows = list(grp.itertuples(index=False))
-        head = rows[0].line_text.lstrip("﻿").removesuffix("\r")
+        head = rows[0].line_text.lstrip("\ufeff").removesuffix("\r")
         header = next(csv.reader([head]))
         for r in rows[1:]:
             text = r.line_text.removesuffix("\r")
@@ -75,7 +75,7 @@ def _lines_df(spark, rows):
 
 def test_reordered_columns_quotes_and_empty_cells(spark):
     header = "MCC,Amount,Day,Notes,Merchant State,Zip,Card,Year,Errors?,User,Merchant Name,Is Fraud?,Time,Merchant City,Use Chip,Month"
-    rows = [("a.csv", 1, "﻿" + header + "\r"),
+    rows = [("a.csv", 1, "\ufeff" + header + "\r"),
             ("a.csv", 2, '5411,12.50,4,"x, y",,00501,4000,2024,,,"Joe\'s ""Deli"", Inc",No,09:05:00,Alba,Chip Transaction,3\r'),
             ("a.csv", 3, ""),
             ("a.csv", 4, "5411,$12.50,4,,ST,00501,4000,2024,No,u1,Deli,No,09:05:00,Alba,Chip,3"),
@@ -229,3 +229,17 @@ def test_gold_keyed_upsert_against_pandas(spark, sf001):
     kept_prior = [r for r in prior[keys].itertuples(index=False)
                   if tuple(None if pd.isna(v) else v for v in r) not in fresh_keys]
     assert len(got) == len(kept_prior) + len(fresh)
+
+
+def test_kafka_row_mappings_round_trip(spark, sf0001):
+    """Messages mapped to Kafka's sink layout and back through its source layout decode unchanged."""
+    from cardstream.sources.topic import decode, from_kafka_rows
+    records = files.csv_ingest(spark, sf0001)
+    sink_rows = ingest.to_kafka_rows(ingest.encode_messages(records))
+    as_source = sink_rows.select(
+        "key", "value", F.lit("transactions").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    back = decode(from_kafka_rows(as_source)).select(*FIELD_NAMES)
+    assert back.exceptAll(records.select(*FIELD_NAMES)).count() == 0
+    assert records.select(*FIELD_NAMES).exceptAll(back).count() == 0
