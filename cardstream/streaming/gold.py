@@ -30,11 +30,12 @@ def upsert_batches(store: GoldStore, keys: Iterable[str]) -> Callable[[DataFrame
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # Persist first: the emptiness check and the merge then share one
+        # computation of the micro-batch.
         batch.persist()
         try:
-            store.upsert(batch_id, batch, keys)
+            if not batch.isEmpty():
+                store.upsert(batch_id, batch, keys)
         finally:
             batch.unpersist()
 
@@ -96,10 +97,15 @@ class BatchLog:
 
     def writer(self) -> Callable[[DataFrame, int], None]:
         def write(batch: DataFrame, batch_id: int) -> None:
-            if batch.isEmpty() or self._done(batch_id):
+            if self._done(batch_id):
                 return
-            (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.parquet(f"{self.path}/batch-{batch_id}-{uuid.uuid4().hex}"))
+            batch.persist()
+            try:
+                if not batch.isEmpty():
+                    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                     .write.parquet(f"{self.path}/batch-{batch_id}-{uuid.uuid4().hex}"))
+            finally:
+                batch.unpersist()
         return write
 
     def read(self) -> DataFrame:
