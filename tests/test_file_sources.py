@@ -22,6 +22,7 @@ def small_splits(spark):
 
 
 def test_line_numbers_exact_across_splits(spark, scratch, small_splits):
+    # Made-up text files, split into several reads by the small split size.
     folder = Path(scratch) / "raw"
     folder.mkdir()
     want = {}
@@ -69,6 +70,7 @@ def test_feed_sink_folder_to_extract(spark, sf0001):
 
 
 def test_commit_log_skips_uncommitted_parts(spark, scratch):
+    # Made-up sink folder with one committed and one uncommitted part.
     sink = Path(scratch) / "sink"
     (sink / "_spark_metadata").mkdir(parents=True)
     (sink / "part-0.csv").write_text("a,b\n1,2\n")

@@ -74,6 +74,7 @@ def _lines_df(spark, rows):
 
 
 def test_reordered_columns_quotes_and_empty_cells(spark):
+    # Made-up raw CSV lines: reordered header with an extra column, quoting, a bad amount.
     header = "MCC,Amount,Day,Notes,Merchant State,Zip,Card,Year,Errors?,User,Merchant Name,Is Fraud?,Time,Merchant City,Use Chip,Month"
     rows = [("a.csv", 1, "\ufeff" + header + "\r"),
             ("a.csv", 2, '5411,12.50,4,"x, y",,00501,4000,2024,,,"Joe\'s ""Deli"", Inc",No,09:05:00,Alba,Chip Transaction,3\r'),
@@ -96,6 +97,7 @@ def test_reordered_columns_quotes_and_empty_cells(spark):
 
 
 def test_missing_header_fails(spark):
+    # Made-up file whose header lacks most required columns.
     lines = _lines_df(spark, [("b.csv", 1, "User,Card,Year"), ("b.csv", 2, "u,c,2024")])
     with pytest.raises(ingest.MissingHeaderError):
         ingest.ingest(lines)
@@ -188,6 +190,7 @@ def test_extract_report_adds_up(spark, sf001, sink):
 
 
 def test_extract_write_keeps_old_when_nothing_valid(spark, scratch):
+    # Made-up sink parts and commit log.
     log = spark.createDataFrame([("part-1.csv", 0, 6, None, "add")],
                                 "file_name string, batch_id long, file_size long, modified_ts timestamp, action string")
     only_header = spark.createDataFrame([(1, "part-1.csv", 1, "a,b,c")],
@@ -205,6 +208,7 @@ def test_extract_write_keeps_old_when_nothing_valid(spark, scratch):
 
 
 def test_keyed_upsert_replaces_matched_keys_null_safe(spark):
+    # Made-up merchant keys, including a null city repeated in the target.
     target = spark.createDataFrame(
         [("K", "Alba", "1", 1), ("K", None, "1", 1), ("K", None, "1", 1), ("Z", "B", "9", 4)],
         "merchant_name string, merchant_city string, mcc string, n int")

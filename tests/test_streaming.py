@@ -57,6 +57,7 @@ def test_bronze_resume_writes_exactly_the_uncommitted(spark, sf001):
 
 def test_gold_replay_and_restart_replace_totals(spark, scratch):
     """Batches of (merchant, city, mcc, amount): replays and restarts never double-count."""
+    # Made-up merchants and amounts.
     def rows(*items):
         base = {c: None for c in BRONZE_COLUMNS}
         out = []
