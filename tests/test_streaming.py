@@ -224,3 +224,24 @@ def test_state_partitions_fixed_at_first_start(spark, sf0001, scratch):
     import os
     assert len([d for d in os.listdir(f"{scratch}/gcp/state/0") if d.isdigit()]) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_continuous_gold_follows_bronze(spark, sf0001, scratch):
+    """A processing-time gold stream keeps its table equal to the batch totals as bronze grows."""
+    msgs = read_messages(spark, f"{sf0001}/card_messages.parquet")
+    first, second = msgs.randomSplit([0.6, 0.4], seed=5)
+    src = f"{scratch}/bronze"
+    bronze_rows(first).write.parquet(f"{src}/a")
+    stream = bronze.read_bronze_stream(spark, f"{src}/*")
+    q = gold.start_gold(spark, stream, ANALYSES["weekend_analysis"], f"{scratch}/gold", f"{scratch}/cp",
+                        catch_up=False, interval="1 second")
+    try:
+        q.processAllAvailable()
+        bronze_rows(second).write.parquet(f"{src}/b")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = GoldStore(spark, f"{scratch}/gold").read().toPandas()
+    want = batch.weekend_analysis_batch(spark, sf0001).toPandas()
+    cols = ["is_weekend", "transaction_count", "total_amount", "avg_amount", "fraud_count", "fraud_rate"]
+    assert diff(got, want, cols) is None
