@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardstream.functions.measures import money_sum
+from cardstream.session import work_root
 
 
 def busiest_hour(txns: DataFrame) -> DataFrame:
@@ -67,10 +68,12 @@ def state_top_spenders(txns: DataFrame, k: int = 3) -> DataFrame:
 def heavy_merchants(txns: DataFrame, share: float = 0.01) -> DataFrame:
     """Merchants (name, city, mcc) holding at least ``share`` of all rows.
 
-    One scan: per-key counts are combined map-side; the total is the sum of
-    those counts, read as a scalar subquery over the small aggregate.
+    One pass over the rows: per-key counts are combined map-side and
+    checkpointed (one row per key); the total and the filter then read that
+    small table, so the topic is scanned and decoded once.
     """
+    work_root(txns.sparkSession)
     counts = txns.groupBy("merchant_name", "merchant_city", "mcc").agg(
-        F.count(F.lit(1)).alias("est_count"))
+        F.count(F.lit(1)).alias("est_count")).checkpoint()
     total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= total * F.lit(share))
