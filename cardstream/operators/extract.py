@@ -37,15 +37,23 @@ def _counter(naive: bool):
     return count_fields_naive if naive else count_fields_backslash_quotes
 
 
+def _committed_lines(part_lines: DataFrame, sink_log: DataFrame) -> DataFrame:
+    return part_lines.join(committed_parts(sink_log), "file_name", "inner").withColumn(
+        "_trimmed", trim_space(F.col("line_text")))
+
+
+def _header(lines: DataFrame) -> Column:
+    """Trimmed line 1 of the first committed part (by batch, then name) where it is not blank."""
+    first = (lines.where((F.col("line_no") == 1) & ~is_blank(F.col("_trimmed")))
+             .select(F.min(F.struct("batch_id", "file_name", "_trimmed"))["_trimmed"].alias("h")))
+    return first.select("h").scalar()
+
+
 def classified_lines(part_lines: DataFrame, sink_log: DataFrame, *, naive: bool = False) -> DataFrame:
     """Every line of a committed part with its role: header, blank, kept or rejected."""
-    parts = committed_parts(sink_log)
-    lines = part_lines.join(parts, "file_name", "inner").withColumn(
-        "_trimmed", trim_space(F.col("line_text")))
+    lines = _committed_lines(part_lines, sink_log)
     count = _counter(naive)
-    header = (lines.where((F.col("line_no") == 1) & ~is_blank(F.col("_trimmed")))
-              .select(F.min(F.struct("batch_id", "file_name", "_trimmed")).alias("h")))
-    header_fields = header.select(count(F.col("h._trimmed"))).scalar()
+    header_fields = count(_header(lines))
     n = count(F.col("_trimmed"))
     role = (F.when(F.col("line_no") == 1, F.lit("header"))
             .when(is_blank(F.col("_trimmed")), F.lit("blank"))
@@ -87,14 +95,6 @@ def extract_report(part_lines: DataFrame, sink_log: DataFrame, *, naive: bool =
                                                           "rejected_rows")])
 
 
-def header_line(part_lines: DataFrame, sink_log: DataFrame) -> Column:
-    parts = committed_parts(sink_log)
-    first = (part_lines.join(parts, "file_name").where(F.col("line_no") == 1)
-             .withColumn("_t", trim_space(F.col("line_text"))).where(~is_blank(F.col("_t")))
-             .select(F.min(F.struct("batch_id", "file_name", "_t")).alias("h")))
-    return first.select(F.col("h._t")).scalar()
-
-
 def write_extract(spark: SparkSession, part_lines: DataFrame, sink_log: DataFrame, out_dir: str, *,
                   naive: bool = False, single_file: bool = True) -> str | None:
     """Write a new extract version as CSV text: the header once, then the kept lines.
@@ -112,7 +112,7 @@ def write_extract(spark: SparkSession, part_lines: DataFrame, sink_log: DataFram
     if kept.isEmpty():
         log.info("no valid rows in committed parts; previous extract left in place")
         return None
-    header = header_line(part_lines, sink_log)
+    header = _header(_committed_lines(part_lines, sink_log))
     head = spark.range(1).select(F.lit(-1).cast("long").alias("batch_id"), F.lit("").alias("file_name"),
                                  F.lit(0).alias("line_no"), header.alias("line_text"))
     body = kept.select("batch_id", "file_name", "line_no", "line_text")
