@@ -2,12 +2,14 @@
 
 Users and cards form a bipartite graph with one edge per distinct
 (user, card) pair.  Labels start as the user id; each round every card takes
-the smallest label among its users and every user the smallest label among
-its cards, until no label changes.  The fixpoint labels each component by
-its smallest user id.  Every round is two grouped aggregates and two joins,
-so no component is ever gathered in one task; lineage is cut with
-``checkpoint()`` into the session's checkpoint directory each round, so long
-chains neither grow the plan nor lose work when an executor dies.
+the smallest label among its users, every user the smallest label among its
+cards, and then the label of its label (pointer jumping, which halves long
+chains each round).  Labels are always user ids of the same component, so
+the fixpoint labels each component by its smallest user id.  Every round is
+grouped aggregates and joins, so no component is ever gathered in one task;
+lineage is cut with ``checkpoint()`` into the session's checkpoint directory
+each round, so long chains neither grow the plan nor lose work when an
+executor dies.
 """
 
 from __future__ import annotations
@@ -35,11 +37,18 @@ def component_labels(edges: DataFrame) -> DataFrame:
         new = (edges.join(card_label, "card_number")
                .groupBy("user_id").agg(F.min("card_group").alias("new_group")))
         merged = (labels.join(new, "user_id")
-                  .select("user_id", F.least("group_id", "new_group").alias("group_id"),
-                          (F.col("new_group") < F.col("group_id")).alias("_changed"))
+                  .select("user_id", "group_id",
+                          F.least("group_id", "new_group").alias("_step")))
+        parent = merged.select(F.col("user_id").alias("_p"), F.col("_step").alias("_p_group"))
+        jumped = (merged.join(parent, merged["_step"] == parent["_p"], "left")
+                  .select("user_id",
+                          F.least("_step", F.coalesce("_p_group", "_step")).alias("_next"),
+                          "group_id")
+                  .select("user_id", F.col("_next").alias("group_id"),
+                          (F.col("_next") < F.col("group_id")).alias("_changed"))
                   .checkpoint())
-        changed = merged.where("_changed").limit(1).count()
-        labels = merged.drop("_changed")
+        changed = jumped.where("_changed").limit(1).count()
+        labels = jumped.drop("_changed")
         if changed == 0:
             return labels
 

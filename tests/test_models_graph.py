@@ -97,3 +97,13 @@ def test_saved_model_scores_the_stream_like_the_batch(spark, sf001, scratch):
     a = {(r.log_partition, r.log_offset): round(r.fraud_score, 9) for r in got.collect()}
     b = {(r.log_partition, r.log_offset): round(r.fraud_score, 9) for r in want.collect()}
     assert a == b
+
+
+def test_long_chain_becomes_one_group(spark):
+    # Made-up chain: user i shares card i with user i+1, ids ordered so the smallest is last.
+    n = 40
+    users = [f"u{n - i:03d}" for i in range(n)]
+    rows = [(users[i], f"c{i}") for i in range(n - 1)] + [(users[i + 1], f"c{i}") for i in range(n - 1)]
+    df = spark.createDataFrame(rows, "user_id string, card_number string")
+    got = {r.user_id: (r.group_id, r.group_size, r.cards) for r in graph.shared_card_groups(df).collect()}
+    assert got == {u: ("u001", n, n - 1) for u in users}
