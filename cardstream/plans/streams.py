@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.operators.analyses import ANALYSES
-from cardstream.operators.upsert import GoldStore
 from cardstream.session import new_run_dir, read_table
 from cardstream.sources.topic import stream_messages
-from cardstream.streaming import alerts, bronze, feed, gold
+from cardstream.streaming import alerts, bronze, feed, gold, medallion
 
 MESSAGES_FILE = "card_messages.parquet"
 LEDGER = "stream_checkpoint"
@@ -76,29 +75,16 @@ def weekend_analysis(spark, data_dir):
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bronze stream feeding all six gold analyses, each with its own checkpoint.
 
-    All seven queries run together; an interrupt stops every one of them.
-    Returns, per analysis, the size of its gold table and the rows it covers.
+    Runs the whole pipeline to the end of the topic; any failure or an
+    interrupt stops every query.  Returns, per analysis, the size of its
+    gold table and the rows it covers.
     """
-    run = new_run_dir(spark, "bronze_to_gold")
-    bronze_path = f"{run}/bronze"
-    bronze_q = bronze.start_bronze(topic_stream(spark, data_dir), bronze_path, f"{run}/bronze_checkpoint")
-    queries = [bronze_q]
-    try:
-        bronze_q.awaitTermination()
-        for name, spec in ANALYSES.items():
-            queries.append(gold.start_gold(
-                spark, bronze.read_bronze_stream(spark, bronze_path), spec,
-                f"{run}/gold/{name}", f"{run}/checkpoints/{name}"))
-        for q in queries[1:]:
-            q.awaitTermination()
-    except KeyboardInterrupt:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise
+    run = medallion.start_medallion(spark, topic_stream(spark, data_dir),
+                                    new_run_dir(spark, "bronze_to_gold"))
+    medallion.await_medallion(spark, run)
     summaries = []
     for name in ANALYSES:
-        table = GoldStore(spark, f"{run}/gold/{name}").read()
+        table = run.gold_table(spark, name)
         counted = "fraud_count" if name == "fraud_patterns" else "transaction_count"
         summaries.append(table.agg(F.count(F.lit(1)).alias("gold_rows"),
                                    F.sum(counted).alias("rows_covered"))

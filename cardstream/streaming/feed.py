@@ -39,6 +39,7 @@ CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
 # the two apart.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 DEFAULT_INTERVAL = "10 seconds"
+POLL_SECONDS = 2
 
 
 def enriched_feed(messages: DataFrame, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
@@ -80,7 +81,9 @@ def run_feed(spark: SparkSession, messages: DataFrame, sink_path: str, checkpoin
             for q in queries:
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            # Poll these queries: the session may hold other, older ones.
+            while all(q.isActive for q in queries):
+                queries[0].awaitTermination(POLL_SECONDS)
     finally:
         for q in queries:
             if q.isActive:

@@ -245,3 +245,27 @@ def test_continuous_gold_follows_bronze(spark, sf0001, scratch):
     want = batch.weekend_analysis_batch(spark, sf0001).toPandas()
     cols = ["is_weekend", "transaction_count", "total_amount", "avg_amount", "fraud_count", "fraud_rate"]
     assert diff(got, want, cols) is None
+
+
+def test_medallion_follows_and_stops_together(spark, sf0001, scratch):
+    from cardstream.sources.topic import stream_messages
+    from cardstream.streaming import medallion
+    msgs = read_messages(spark, f"{sf0001}/card_messages.parquet")
+    first, second = msgs.randomSplit([0.5, 0.5], seed=9)
+    first.write.parquet(f"{scratch}/topic/a")
+    run = medallion.start_medallion(spark, stream_messages(spark, f"{scratch}/topic/*"),
+                                    f"{scratch}/lake", follow=True, bronze_interval="1 second",
+                                    gold_interval="1 second")
+    try:
+        run.bronze.processAllAvailable()
+        second.write.parquet(f"{scratch}/topic/b")
+        run.bronze.processAllAvailable()
+        for q in run.golds.values():
+            q.processAllAvailable()
+    finally:
+        run.golds["weekend_analysis"].stop()
+        medallion.await_medallion(spark, run)
+    assert not any(q.isActive for q in run.queries)
+    got = run.gold_table(spark, "hourly_patterns").toPandas()
+    want = batch.hourly_patterns_batch(spark, sf0001).toPandas()
+    assert diff(got, want, MEASURES["hourly_patterns"]) is None
