@@ -57,6 +57,8 @@ def start_medallion(spark: SparkSession, messages: DataFrame, root: str, *, foll
                              catch_up=not follow, interval=bronze_interval)
     if not follow:
         bq.awaitTermination()
+    else:
+        _await_commit_log(spark, bq, bronze_path)
     golds = {}
     try:
         for name, spec in ANALYSES.items():
@@ -70,6 +72,20 @@ def start_medallion(spark: SparkSession, messages: DataFrame, root: str, *, foll
     return Medallion(root, bq, golds, follow)
 
 
+def _await_commit_log(spark: SparkSession, query: StreamingQuery, sink_path: str) -> None:
+    """Wait until the sink's commit log exists, so readers follow only committed files."""
+    jvm = spark.sparkContext._jvm
+    log_dir = jvm.org.apache.hadoop.fs.Path(f"{sink_path}/_spark_metadata")
+    fs = log_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    while not fs.exists(log_dir):
+        if not query.isActive:
+            exc = query.exception()
+            if exc is not None:
+                raise exc
+            break
+        query.awaitTermination(POLL_SECONDS)
+
+
 def await_medallion(spark: SparkSession, run: Medallion) -> None:
     """Wait for the pipeline; stop every query as soon as one ends, fails or we are interrupted."""
     try:
