@@ -82,3 +82,19 @@ def test_commit_log_skips_uncommitted_parts(spark, scratch):
     assert [(r.file_name, r.batch_id) for r in log.collect()] == [("part-0.csv", 0)]
     lines, log = read_sink_folder(spark, str(sink))
     assert [r.line_text for r in extract.extract_rows(lines, log).collect()] == ["1,2"]
+
+
+def test_commit_log_compaction_and_deletes(spark, scratch):
+    # Made-up commit log: a compacted file holding two batches' entries, then a later
+    # batch that deletes one of those parts.
+    sink = Path(scratch) / "sink2"
+    meta = sink / "_spark_metadata"
+    meta.mkdir(parents=True)
+    entry = ('{"path":"file://%s/%s","size":8,"isDir":false,"modificationTime":0,'
+             '"blockReplication":1,"blockSize":1,"action":"%s"}')
+    (meta / "9.compact").write_text("v1\n" + entry % (sink, "part-a.csv", "add") + "\n"
+                                    + entry % (sink, "part-b.csv", "add") + "\n")
+    (meta / "10").write_text("v1\n" + entry % (sink, "part-b.csv", "delete") + "\n"
+                             + entry % (sink, "part-c.csv", "add") + "\n")
+    got = sorted((r.file_name, r.batch_id) for r in read_commit_log(spark, str(sink)).collect())
+    assert got == [("part-a.csv", 9), ("part-c.csv", 10)]
