@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardstream.llm.tables import stored
+from cardstream.llm.tables import discard, stored
 from cardstream.llm.words import Texts, find_words, mix, prefix_hashes, slices
 
 #: Segment text that one index covers at most, unless a single anchor has more.
@@ -260,10 +260,11 @@ def repeated_windows(bodies: DataFrame, unit: Unit, index: Index) -> tuple[DataF
     texts = bodies.select("doc_id", "body")
     shared = (texts.mapInArrow(_anchors(unit, buckets), "bucket long, ids binary, anchors binary")
               .groupBy("bucket").applyInArrow(_shared, "doc_id long, anchors array<long>")
-              .join(copies, "doc_id", "left_anti")
-              .groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
+              .groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+              .join(copies, "doc_id", "left_anti"))
     candidates = stored(texts.join(shared, "doc_id"), "repeat_candidates")
     segments = stored(candidates.mapInArrow(_segments(unit, buckets), SEGMENT), "segments")
+    discard(candidates)
     found = (segments.where("content is not null")
              .select("anchor", "segment", "doc_id", "before_anchor", "several", "content")
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
@@ -273,12 +274,16 @@ def repeated_windows(bodies: DataFrame, unit: Unit, index: Index) -> tuple[DataF
              .agg(F.min("first_id").alias("first_id"), F.min_by("earlier", "first_id").alias("earlier"),
                   (F.max("several") | (F.count("*") > 1)).alias("several"))
              .where("several or earlier <> 0"))
-    repeats = (segments.select("doc_id", "place", "windows", "anchor", "segment").join(found, ["anchor", "segment"])
-               .select("doc_id", "place", F.expr(
-                   "if(doc_id > first_id, shiftleft(1L, windows) - 1, earlier)").alias("mask"))
-               .where("mask <> 0").groupBy("doc_id")
-               .agg(F.collect_set(F.struct("place", "mask")).alias("repeats")))
-    return copies, candidates.select("doc_id", "body").join(repeats, "doc_id")
+    found = stored(found, "repeated_segments")
+    repeats = stored(segments.select("doc_id", "place", "windows", "anchor", "segment")
+                     .join(found, ["anchor", "segment"])
+                     .select("doc_id", "place", F.expr(
+                         "if(doc_id > first_id, shiftleft(1L, windows) - 1, earlier)").alias("mask"))
+                     .where("mask <> 0").groupBy("doc_id")
+                     .agg(F.collect_set(F.struct("place", "mask")).alias("repeats")), "repeats")
+    discard(segments)
+    discard(found)
+    return copies, texts.join(repeats, "doc_id")
 
 
 def covered(count: int, repeats: list, length: int) -> np.ndarray:
