@@ -36,8 +36,8 @@ from cardstream.llm.words import find_words, mix, sequence_hashes, slices
 from cardstream.session import read_table
 
 COORDINATES = 32
-BLOCK_DOCUMENTS = 256
-BLOCK_SHINGLES = 400_000
+BLOCK_DOCUMENTS = 1024
+BLOCK_SHINGLES = 1_500_000
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -201,16 +201,14 @@ def similar_links(texts: DataFrame, classes: DataFrame, words: int, percent: int
                         F.expr(f"slice(all.token, 1, size(all) - {matches - 1})").alias("tokens")))
     blocks = stored(prefixes.repartitionByRange("common", "doc_id").sortWithinPartitions("common", "doc_id")
                     .mapInPandas(_blocks, "doc_id long, block long, tokens array<long>"), "blocks")
-    posted = blocks.select("block", F.explode("tokens").alias("token")).distinct()
-    pairs = (posted.withColumnRenamed("block", "left").join(posted.withColumnRenamed("block", "right"), "token")
-             .where("left <= right").select("left", "right").distinct())
-    sides = pairs.select("left", "right", F.explode(F.expr(
-        "if(left = right, array(struct(left as block, false as second)),"
-        " array(struct(left as block, false as second), struct(right as block, true as second)))")).alias("side"))
-    members = (texts.join(blocks.select("doc_id"), "doc_id", "left_semi")
-               .mapInArrow(_sets(words), "doc_id long, shingles array<long>")
-               .join(blocks.select("doc_id", "block"), "doc_id"))
-    tasks = sides.select("left", "right", "side.block", "side.second").join(members, "block")
+    posted = blocks.select("doc_id", "block", F.explode("tokens").alias("token"))
+    # A document goes to the comparison of its block with each block that shares one of its postings.
+    members = (posted.join(posted.select("token", F.col("block").alias("other")).distinct(), "token")
+               .select("doc_id", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+                       (F.col("block") > F.col("other")).alias("second")).distinct())
+    sets = (texts.join(blocks.select("doc_id"), "doc_id", "left_semi")
+            .mapInArrow(_sets(words), "doc_id long, shingles array<long>"))
+    tasks = members.join(stored(sets, "shingles"), "doc_id")
     return (tasks.select("left", "right", "second", "doc_id", "shingles").groupBy("left", "right")
             .applyInArrow(_compare(percent, matches), "a long, b long"))
 
