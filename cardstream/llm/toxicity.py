@@ -11,6 +11,7 @@ stand.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,8 @@ from cardstream.llm.tables import fold, id_texts
 from cardstream.session import read_table
 
 #: Labelled documents that training reads at most; more change the weights little.
-TRAINING_DOCUMENTS = 12_000
-#: A feature needs this many training documents to get a weight.
+TRAINING_DOCUMENTS = 6_000
+#: A feature needs this many toxic training documents to get a weight.
 LEAST_DOCUMENTS = 5
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -73,21 +74,17 @@ def train(texts: list[str], toxic: list[int], rounds: int = 400, rate: float = 0
     Only features seen more often in toxic documents than chance explains get
     a weight; sentences without any of them count as harmless.
     """
-    bags = [[features(s) for s in _SENTENCE.findall((t or "").lower())] for t in texts]
-    counts: dict[str, int] = {}
-    hits: dict[str, int] = {}
-    for bag, label in zip(bags, toxic):
-        for word in set().union(*bag):
-            counts[word] = counts.get(word, 0) + 1
-            hits[word] = hits.get(word, 0) + label
+    lowered = [(t or "").lower() for t in texts]
+    hits = Counter(w for t, y in zip(lowered, toxic) if y for w in features(t))
+    hits = {w: n for w, n in hits.items() if n >= LEAST_DOCUMENTS}
+    counts = Counter(w for t in lowered for w in features(t) & hits.keys())
     share = sum(toxic) / max(1, len(toxic))
-    marked = sorted(w for w, n in counts.items() if n >= LEAST_DOCUMENTS
-                    and hits[w] > n * share + 3 * (n * share * (1 - share)) ** 0.5)
+    marked = sorted(w for w, n in counts.items() if hits[w] > n * share + 3 * (n * share * (1 - share)) ** 0.5)
     place = {w: i for i, w in enumerate(marked)}
     word, sentence, owner = [], [], []
-    for doc, bag in enumerate(bags):
-        for s in bag:
-            found = [place[w] for w in s if w in place]
+    for doc, text in enumerate(lowered):
+        for s in _SENTENCE.findall(text):
+            found = [place[w] for w in features(s) & place.keys()]
             if found:
                 word += found
                 sentence += [len(owner)] * len(found)
