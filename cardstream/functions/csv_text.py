@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Loops are possessive, so that a long field does not use up the stack.
 # A comma outside double quotes (an even number of quotes follows it).
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 # A quoted section where a backslash escapes the next character; an
 # unterminated section runs to the end of the line.
-_QUOTED_BACKSLASH = r'"(?:[^"\\]|\\.)*(?:"|\\?$)'
+_QUOTED_BACKSLASH = r'"(?:[^"\\]++|\\.)*+(?:"|\\?$)'
 
 
 def strip_line_end(line: Column) -> Column:
@@ -41,8 +42,8 @@ def split_fields(line: Column) -> Column:
     doubled quotes become one.  An empty cell is ''."""
     raw = F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
     return F.transform(raw, lambda f: F.when(
-        f.rlike(r'^"(?:[^"]|"")*"$'),
-        F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f))
+        f.rlike(r'^"(?:[^"]++|"")*+"$'),
+        F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')).otherwise(f))
 
 
 def count_fields_backslash_quotes(line: Column) -> Column:

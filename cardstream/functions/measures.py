@@ -1,7 +1,7 @@
 """Aggregate measures shared by the summaries and gold tables.
 
-Money is added as ``decimal(18,2)``: the sum is exact in cents, does not
-depend on the order rows arrive in, and is returned as a double.  Averages
+Money is added as decimals: the sum is exact, does not depend on the order rows
+arrive in, and is returned as a double rounded to cents.  Averages
 divide that total by the number of non-null amounts.  Rates are percentages
 rounded to two places.
 """
@@ -15,14 +15,14 @@ FRAUD_LABEL = "Yes"
 NO_ERROR = "No"
 
 
-def cents(amount: str | Column = "amount") -> Column:
-    a = F.col(amount) if isinstance(amount, str) else amount
-    return a.cast("decimal(18,2)")
-
-
 def money_sum(amount: str | Column = "amount") -> Column:
-    """Sum of non-null amounts, exact in cents; null when there is none."""
-    return F.sum(cents(amount)).cast("double")
+    """Sum of non-null amounts, rounded to cents once; null when there is none.
+
+    An amount too large to be one (1e20 or more) is left out rather than
+    failing the job.
+    """
+    a = F.col(amount) if isinstance(amount, str) else amount
+    return F.round(F.try_sum(a.try_cast("decimal(28,8)")), 2).cast("double")
 
 
 def is_fraud(col: str = "is_fraud") -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardstream.functions.csv_text import (is_blank, split_fields, strip_bom,
                                            strip_line_end)
-from cardstream.schema import (CSV_COLUMN_FOR_FIELD, FIELD_NAMES, INTEGER_FIELDS)
+from cardstream.schema import (CSV_COLUMN_FOR_FIELD, FIELD_NAMES, INTEGER_FIELDS, MESSAGE_SCHEMA)
 
 SOURCE_NAME = "csv_producer"
 INTEGER_TEXT = r"^-?[0-9]+$"
@@ -134,21 +134,24 @@ def encode_messages(records: DataFrame, partitions: int = TOPIC_PARTITIONS) -> D
                           part.alias("log_partition"))
 
 
-def publish_to_folder(messages: DataFrame, topic_path: str, mode: str = "append") -> None:
-    """Write encoded messages to a topic folder in the topic file layout.
+def publish_to_folder(messages: DataFrame, topic_path: str) -> None:
+    """Append encoded messages to a topic folder in the topic file layout.
 
-    Rows go through one shuffle by topic partition, as a keyed producer does;
-    offsets increase within each write of a partition.
+    Offsets go on from the highest one in the topic, so no two messages of a
+    partition share one.  One publisher may write at a time.
     """
-    by_part = messages.repartition("log_partition")
-    envelope = by_part.select(
-        F.monotonically_increasing_id().alias("log_offset"),
+    spark = messages.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(topic_path)
+    last = None
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        last = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path).agg(F.max("log_offset")).first()[0]
+    messages.select(
+        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("log_offset"),
         F.col("log_partition"),
         F.encode(F.col("msg_key"), "UTF-8").alias("msg_key"),
         F.encode(F.col("msg_value"), "UTF-8").alias("msg_value"),
         F.current_timestamp().alias("broker_ts"),
-    )
-    envelope.write.mode(mode).parquet(topic_path)
+    ).write.mode("append").parquet(topic_path)
 
 
 def to_kafka_rows(messages: DataFrame) -> DataFrame:

@@ -1,29 +1,26 @@
-"""Keyed upsert and a versioned Parquet gold store.
+"""Keyed upsert, as an operator and as a gold table that takes batches.
 
 ``keyed_upsert`` is the merge itself, as DataFrame operators: target rows
 whose key matches no update (null-safe) stay as they are, repeats
 included, and every update row is added.  Matched keys are replaced whole,
 never added to, so applying the same updates twice gives the same table.
 
-``GoldStore`` keeps a table as numbered snapshot folders.  Version ``n`` is
-written from the newest complete snapshot below ``n`` plus batch ``n``'s
-updates, into a folder of its own (``v=<n>.<attempt id>``).  A replayed batch
-whose version is already complete is skipped, which is how a stream
-restarted from its checkpoint stays exactly-once; an attempt that died half
-way leaves a folder without ``_SUCCESS`` that readers ignore.  Nothing is
-ever deleted or overwritten.  Readers take the newest complete version.  Every batch rewrites the whole
-table, so very large gold tables belong on a table format with a native
-MERGE (``merge_into`` builds that statement).
+``GoldStore`` gives the same result without rewriting the table: each batch
+appends only the rows of its own keys, and a reader takes the newest rows of
+each key.  A replayed batch is skipped, which is how a stream restarted from
+its checkpoint stays exactly-once.  Tables in a format with a native MERGE are
+updated in place by ``merge_batches``.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardstream.sources.batch_log import BatchLog
+
 
 def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace matched keys with the update rows, insert new keys, keep the rest.
@@ -49,60 +46,38 @@ def merge_into(table: str, updates_view: str, keys: Sequence[str]) -> str:
             "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
 
 
+def merge_batches(table: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that merges each batch of totals into a Delta or Iceberg table.
+
+    Matched rows are replaced, so a replayed batch changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        view = f"merge_batch_{batch_id}"
+        batch.createOrReplaceTempView(view)
+        batch.sparkSession.sql(merge_into(table, view, keys))
+    return write
+
+
 class CheckpointResetError(RuntimeError):
-    """The gold store holds versions newer than the batch being written."""
+    """The gold store holds versions from after the batch being written."""
 
 
 class GoldStore:
-    """A gold table stored as versioned snapshot folders ``v=<n>.<id>`` under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _complete(self) -> dict[int, str]:
-        """Complete snapshot folders by version."""
-        root = self._Path(self.path)
-        if not self._fs.exists(root):
-            return {}
-        out: dict[int, str] = {}
-        for st in self._fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
-                if self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                    version = int(name[2:].split(".", 1)[0])
-                    out.setdefault(version, st.getPath().toString())
-        return out
-
-    def versions(self) -> list[int]:
-        """Complete snapshot versions, ascending."""
-        return sorted(self._complete())
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        complete = self._complete()
-        if not complete:
-            return None
-        if version is None:
-            version = max(complete)
-        return self.spark.read.parquet(complete[version])
-
-    def write(self, version: int, df: DataFrame) -> None:
-        df.write.parquet(f"{self.path}/v={version}.{uuid.uuid4().hex}")
-
-    def upsert(self, version: int, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Write version ``version`` = newest snapshot below it merged with ``updates``."""
-        vs = self.versions()
-        if version in vs:
+    """A gold table with one or more rows per key, kept as a log of batches under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.log = BatchLog(spark, path)
+        self.keys = list(keys)
+
+    def read(self) -> DataFrame | None:
+        """Every key with its newest rows; None before the first batch."""
+        return self.log.latest(self.keys)
+
+    def upsert(self, version: int, updates: DataFrame) -> None:
+        """Write batch ``version``, which holds only the keys that it changes."""
+        if self.log.has(version):
             return
-        if any(v > version for v in vs):
+        if any(v > version for v in self.log.batch_ids()):
             raise CheckpointResetError(
-                f"{self.path} holds versions after {version}; the stream checkpoint was reset")
-        below = [v for v in vs if v < version]
-        if below:
-            merged = keyed_upsert(self.read(below[-1]), updates, keys)
-        else:
-            merged = updates
-        self.write(version, merged)
+                f"{self.log.path} holds batches after {version}; the stream checkpoint was reset")
+        self.log.append(version, updates)

@@ -35,7 +35,8 @@ def csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, RAW_LINES)
     run = new_run_dir(spark, "topic")
     ingest.rejects(lines).write.parquet(f"{run}/rejects")
-    messages = ingest.encode_messages(ingest.ingest(lines))
+    ingest.encode_messages(ingest.ingest(lines)).write.parquet(f"{run}/outbox")
+    messages = spark.read.parquet(f"{run}/outbox")
     ingest.publish_to_folder(messages, f"{run}/transactions")
     return messages
 
@@ -69,13 +70,12 @@ def bi_extract_naive_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh merchant totals into the existing merchant gold table.
 
-    The existing table is taken as version 0 of a gold store; the merged
-    table is written as version 1 in its place and read back.
+    The existing table is the first batch of a gold store, the fresh totals the second.
     """
     spec = analyses.MERCHANT_PERFORMANCE
     prior = read_table(spark, data_dir, GOLD_MERCHANT_PRIOR)
     updates = spec.aggregate(transactions(spark, data_dir)).select(*prior.columns)
-    store = upsert.GoldStore(spark, new_run_dir(spark, "gold_merchant"))
-    store.write(0, prior)
-    store.upsert(1, updates, spec.keys)
+    store = upsert.GoldStore(spark, new_run_dir(spark, "gold_merchant"), spec.keys)
+    store.upsert(0, prior)
+    store.upsert(1, updates)
     return store.read()

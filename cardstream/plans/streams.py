@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.operators.analyses import ANALYSES
-from cardstream.session import new_run_dir, read_table
+from cardstream.session import new_run_dir, read_table, table_path
+from cardstream.sources.batch_log import BatchLog
 from cardstream.sources.topic import stream_messages
 from cardstream.streaming import alerts, bronze, feed, gold, medallion
 
-MESSAGES_FILE = "card_messages.parquet"
+MESSAGES = "card_messages"
+#: Rows of each micro-batch that the console preview prints.
+PREVIEW_ROWS = 20
 LEDGER = "stream_checkpoint"
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_messages(spark, data_dir, glob=MESSAGES_FILE)
+    return stream_messages(spark, table_path(data_dir, MESSAGES))
 
 
 def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +110,9 @@ def running_totals_update_stream(spark: SparkSession, data_dir: str) -> DataFram
                       files_by_partition=4)
     spec = ANALYSES["merchant_performance"]
     stream = bronze.read_bronze_stream(spark, f"{run}/bronze", max_files_per_trigger=1)
-    log = gold.BatchLog(spark, f"{run}/updates")
+    log = BatchLog(spark, f"{run}/updates")
     q = (spec.aggregate(stream).writeStream.outputMode("update")
-         .foreachBatch(log.writer()).option("checkpointLocation", f"{run}/checkpoint")
+         .foreachBatch(gold.log_batches(log)).option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return log.read()
@@ -123,17 +126,16 @@ def feed_csv_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print each micro-batch untruncated; return per batch the rows seen."""
+    """Print the first rows of each micro-batch, with whole values; return how many rows each batch had."""
     run = new_run_dir(spark, "console")
     rows = feed.enriched_feed(topic_stream(spark, data_dir))
-    log = gold.BatchLog(spark, f"{run}/batches")
-    record = log.writer()
+    log = BatchLog(spark, f"{run}/batches")
 
     def show(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.show(20, truncate=False)
-            record(batch.agg(F.count(F.lit(1)).alias("rows")), batch_id)
+            batch.show(PREVIEW_ROWS, truncate=False)
+            log.append(batch_id, batch.agg(F.count(F.lit(1)).alias("rows")))
         finally:
             batch.unpersist()
 

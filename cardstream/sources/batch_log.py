@@ -39,6 +39,9 @@ class BatchLog:
     def has(self, batch_id: int) -> bool:
         return bool(self._complete("batch", str(batch_id)))
 
+    def batch_ids(self) -> list[int]:
+        return sorted(self._complete("batch"))
+
     def append(self, batch_id: int, rows: DataFrame) -> bool:
         """Write one batch; False if it was there already."""
         if self.has(batch_id):

@@ -22,29 +22,20 @@ from cardstream.schema import (BRONZE_COLUMNS, FIELD_NAMES, MESSAGE_SCHEMA,
                                TRANSACTION_SCHEMA)
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a topic stored as Parquet (a file or a folder of files).
+    """Batch read of a topic stored as Parquet (a file or a folder of files)."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
-    A large topic scans as many splits.  A topic stored as a few unsplittable
-    files would put all decoding on a few cores, so such a scan is spread
-    round-robin over the cluster's parallelism first; a scan that already has
-    enough splits is left alone and costs no shuffle.
-    """
-    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
 
+def stream_messages(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a topic stored as Parquet, from the earliest file on.
 
-def stream_messages(spark: SparkSession, path: str, *, glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic folder, from the earliest file on."""
+    ``path`` names the table, whether that is one file or a folder of parts.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # A stream takes a path without wildcards for a folder; a pattern that only this name matches fits both.
+    return reader.parquet(path if "*" in path else f"{path[:-1]}[{path[-1]}]")
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, *,

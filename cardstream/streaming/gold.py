@@ -11,31 +11,28 @@ checkpoint then replays it.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardstream.operators.analyses import ANALYSES, Analysis
 from cardstream.operators.upsert import GoldStore
+from cardstream.sources.batch_log import BatchLog
 from cardstream.streaming.bronze import read_bronze_stream
 
 DEFAULT_INTERVAL = "6 seconds"
 
 
-def upsert_batches(store: GoldStore, keys: Iterable[str]) -> Callable[[DataFrame, int], None]:
+def upsert_batches(store: GoldStore) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: merge each non-empty batch of totals into ``store``."""
-    keys = list(keys)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         # Persist first: the emptiness check and the merge then share one
         # computation of the micro-batch.
         batch.persist()
         try:
             if not batch.isEmpty():
-                store.upsert(batch_id, batch, keys)
+                store.upsert(batch_id, batch)
         finally:
             batch.unpersist()
 
@@ -51,10 +48,10 @@ def start_gold(spark: SparkSession, bronze: DataFrame, analysis: Analysis, gold_
     new (it is fixed by the checkpoint afterwards); by default the session's
     shuffle partitions are used.
     """
-    store = GoldStore(spark, gold_path)
+    store = GoldStore(spark, gold_path, analysis.keys)
     writer = (analysis.aggregate(bronze).writeStream
               .outputMode("update")
-              .foreachBatch(upsert_batches(store, analysis.keys))
+              .foreachBatch(upsert_batches(store))
               .option("checkpointLocation", checkpoint)
               .queryName(f"gold_{analysis.name}_{abs(hash(gold_path)) % 10**8}"))
     writer = writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime=interval)
@@ -74,39 +71,16 @@ def run_gold(spark: SparkSession, bronze_path: str, name: str, gold_path: str, c
     """Catch one analysis up with bronze and return its gold table."""
     bronze = read_bronze_stream(spark, bronze_path, max_files_per_trigger)
     start_gold(spark, bronze, ANALYSES[name], gold_path, checkpoint).awaitTermination()
-    return GoldStore(spark, gold_path).read()
-
-
-class BatchLog:
-    """Append-only log of what each micro-batch emitted, one folder per batch.
+    return GoldStore(spark, gold_path, ANALYSES[name].keys).read()
 
-    A batch already logged completely is skipped when replayed, so the log
-    holds each batch once; an attempt that died leaves no visible files.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _done(self, batch_id: int) -> bool:
-        found = self._fs.globStatus(self._Path(f"{self.path}/batch-{batch_id}-*/_SUCCESS"))
-        return found is not None and len(found) > 0
-
-    def writer(self) -> Callable[[DataFrame, int], None]:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if self._done(batch_id):
-                return
-            batch.persist()
-            try:
-                if not batch.isEmpty():
-                    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                     .write.parquet(f"{self.path}/batch-{batch_id}-{uuid.uuid4().hex}"))
-            finally:
-                batch.unpersist()
-        return write
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/batch-*")
+def log_batches(log: BatchLog) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: keep what each non-empty micro-batch emitted, once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                log.append(batch_id, batch)
+        finally:
+            batch.unpersist()
+    return write

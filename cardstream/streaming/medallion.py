@@ -35,7 +35,7 @@ class Medallion:
         return [self.bronze, *self.golds.values()]
 
     def gold_table(self, spark: SparkSession, name: str) -> DataFrame | None:
-        return GoldStore(spark, f"{self.root}/gold/{name}").read()
+        return GoldStore(spark, f"{self.root}/gold/{name}", ANALYSES[name].keys).read()
 
     def stop(self) -> None:
         for q in self.queries:

@@ -73,7 +73,7 @@ def test_gold_replay_and_restart_replace_totals(spark, scratch):
     def run():
         gold.start_gold(spark, bronze.read_bronze_stream(spark, src), MERCHANT_PERFORMANCE,
                         gold_path, cp).awaitTermination()
-        t = GoldStore(spark, gold_path).read().toPandas()
+        t = GoldStore(spark, gold_path, MERCHANT_PERFORMANCE.keys).read().toPandas()
         return {(r.merchant_name, r.merchant_city, r.mcc): (r.transaction_count, r.total_amount)
                 for r in t.itertuples()}
 
@@ -83,16 +83,16 @@ def test_gold_replay_and_restart_replace_totals(spark, scratch):
     want = {("Kiosk", "Alba", "1"): (1, 10.0), ("Kiosk", "Alba", "2"): (1, 7.0), ("Kiosk", None, "1"): (2, 10.0)}
     assert run() == want
     assert run() == want  # nothing new: unchanged
-    store = GoldStore(spark, gold_path)
-    latest = store.versions()[-1]
-    store.upsert(latest, store.read(), MERCHANT_PERFORMANCE.keys)  # a replayed batch is skipped
-    assert store.versions()[-1] == latest
+    store = GoldStore(spark, gold_path, MERCHANT_PERFORMANCE.keys)
+    latest = store.log.batch_ids()[-1]
+    store.upsert(latest, store.read())  # a replayed batch is skipped
+    assert store.log.batch_ids()[-1] == latest
     rows(("Kiosk", "Alba", "1", 30)).write.mode("append").parquet(src)
     got = run()
     assert got[("Kiosk", "Alba", "1")] == (2, 40.0) and got[("Kiosk", None, "1")] == (2, 10.0)
     with pytest.raises(CheckpointResetError):
         # A batch the store never saw, older than what it holds: the checkpoint was reset.
-        store.upsert(-1, store.read(), MERCHANT_PERFORMANCE.keys)
+        store.upsert(-1, store.read())
 
 
 def test_update_stream_emits_only_changed_keys(spark, sf001):
@@ -241,7 +241,7 @@ def test_continuous_gold_follows_bronze(spark, sf0001, scratch):
         q.processAllAvailable()
     finally:
         q.stop()
-    got = GoldStore(spark, f"{scratch}/gold").read().toPandas()
+    got = GoldStore(spark, f"{scratch}/gold", ANALYSES["weekend_analysis"].keys).read().toPandas()
     want = batch.weekend_analysis_batch(spark, sf0001).toPandas()
     cols = ["is_weekend", "transaction_count", "total_amount", "avg_amount", "fraud_count", "fraud_rate"]
     assert diff(got, want, cols) is None
