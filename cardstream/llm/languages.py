@@ -28,7 +28,7 @@ from cardstream.session import read_table
 
 #: Training text per language: documents looked at, and characters used.
 TRAINING_DOCUMENTS = 60
-TRAINING_CHARACTERS = 40_000
+TRAINING_CHARACTERS = 25_000
 #: Characters with a symbol of their own; rarer ones share one.
 ALPHABET = 60
 #: Texts are parsed in blocks of this many characters; each block begins a phrase.
@@ -152,8 +152,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for each row of docs (doc_id, text).
 
     A text that is null or has no letter gets 'und' with score 0.  The score
-    is one minus the winner's share of the entropy of the two best languages,
-    doubled above one half: 0 for a tie.  Ties go to the first language in
+    tells how far the winner's entropy lies below that of the second best, as
+    a share of it: 0 for a tie.  Ties go to the first language in
     alphabetical order.  Other columns are not read.
     """
     rates = np.log2(model.lengths)
