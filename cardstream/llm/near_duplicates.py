@@ -15,7 +15,7 @@ when enough of these postings collide:
    Two blocks are compared in one task if a posting links them.  The task
    counts collisions, skips pairs that it has already connected, confirms the
    others on their full shingle sets, and returns only the links that join
-   something new: fewer rows than documents, however large a group is.
+   something new: fewer rows than the two blocks have documents.
 4. Links become components; a component is named by its smallest doc_id.
 """
 
