@@ -12,10 +12,13 @@ when enough of these postings collide:
    them, so only this prefix is posted.  Values that no other document has
    are never posted, and passages that many documents quote sort last.
 3. Posted documents are cut into blocks of bounded size, alike ones together.
-   Two blocks are compared in one task if a posting links them.  The task
-   counts collisions, skips pairs that it has already connected, confirms the
-   others on their full shingle sets, and returns only the links that join
-   something new: fewer rows than the two blocks have documents.
+   Two blocks are compared in one task, which counts collisions, skips pairs
+   that are connected already, confirms the others on their full shingle sets,
+   and returns only the links that join something new.  At first each block is
+   compared with itself and, for each posting, with the first block that holds
+   it, so a family of any size costs each of its blocks one comparison.  What
+   these links connect needs no further look: afterwards two blocks meet only
+   over postings whose documents are still in different components.
 4. Links become components; a component is named by its smallest doc_id.
 """
 
@@ -120,24 +123,26 @@ def _sets(size: int):
     return run
 
 
-def _blocks(frames):
-    """Number consecutive documents into blocks of bounded count and size."""
-    block, documents, shingles = TaskContext.get().partitionId() << 32, 0, 0
-    for frame in frames:
-        numbers = []
-        for n in frame["n_shingles"]:
-            if documents and (documents >= BLOCK_DOCUMENTS or shingles + n > BLOCK_SHINGLES):
-                block, documents, shingles = block + 1, 0, 0
-            documents, shingles = documents + 1, shingles + n
-            numbers.append(block)
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "block": numbers, "tokens": frame["tokens"]})
+def _blocks(size: int):
+    """Number consecutive documents into blocks of at most `size` documents and bounded shingles."""
+    def run(frames):
+        block, documents, shingles = TaskContext.get().partitionId() << 32, 0, 0
+        for frame in frames:
+            numbers = []
+            for n in frame["n_shingles"]:
+                if documents and (documents >= size or shingles + n > BLOCK_SHINGLES):
+                    block, documents, shingles = block + 1, 0, 0
+                documents, shingles = documents + 1, shingles + n
+                numbers.append(block)
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "block": numbers, "tokens": frame["tokens"]})
+    return run
 
 
-def new_links(left: list, right: list | None, percent: int, matches: int) -> list[tuple[int, int]]:
+def new_links(left: list, right: list | None, percent: int, matches: int, labels: list) -> list[tuple[int, int]]:
     """Links (i, j) that connect all similar pairs between two blocks, or within one.
 
-    Pairs with more collisions come first; a pair already connected through
-    others is skipped.
+    Documents of the same label count as connected.  Pairs with more
+    collisions come first; a pair already connected through others is skipped.
     """
     within = right is None
     sets = left if within else left + right
@@ -154,7 +159,8 @@ def new_links(left: list, right: list | None, percent: int, matches: int) -> lis
         maybe = np.triu(maybe, 1)
     i, j = np.nonzero(maybe)
     order = np.argsort(-hits[i, j].astype(int), kind="stable")
-    parent = list(range(len(sets)))
+    first: dict[int, int] = {}
+    parent = [first.setdefault(label, x) for x, label in enumerate(labels)]
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -174,21 +180,29 @@ def new_links(left: list, right: list | None, percent: int, matches: int) -> lis
 
 def _compare(percent: int, matches: int):
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
+        ids, labels = table.column("doc_id").to_numpy(), table.column("label").to_numpy()
         sets = [np.asarray(s.values).view(np.uint64) for s in table.column("shingles")]
         second = table.column("second").to_numpy()
         one, two = np.flatnonzero(~second), np.flatnonzero(second)
+        order = np.concatenate([one, two])
         links = []
         if len(one) and (len(two) or table.column("left")[0] == table.column("right")[0]):
-            links = new_links([sets[i] for i in one], [sets[i] for i in two] or None, percent, matches)
-        order = np.concatenate([one, two])
+            links = new_links([sets[i] for i in one], [sets[i] for i in two] or None, percent, matches,
+                              labels[order].tolist())
         ends = ids[order[np.array(links, np.int64).reshape(-1, 2)]]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
     return run
 
 
-def similar_links(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all class representatives above the threshold."""
+def _sent(to: str) -> list:
+    """A document's place in the comparison of its own block with the block `to`."""
+    return ["doc_id", "label", F.least("block", to).alias("left"), F.greatest("block", to).alias("right"),
+            (F.col("block") > F.col(to)).alias("second")]
+
+
+def similar_components(texts: DataFrame, classes: DataFrame, words: int, percent: int,
+                       block_documents: int) -> DataFrame:
+    """(id, component_id) of the class representatives that the threshold links with others."""
     matches = least_matches(percent)
     postings = classes.select("doc_id", "n_shingles", F.posexplode("signature").alias("place", "value")).select(
         "doc_id", "n_shingles",
@@ -200,20 +214,37 @@ def similar_links(texts: DataFrame, classes: DataFrame, words: int, percent: int
                 .select("doc_id", "n_shingles", F.element_at("all", -1).alias("common"),
                         F.expr(f"slice(all.token, 1, size(all) - {matches - 1})").alias("tokens")))
     blocks = stored(prefixes.repartitionByRange("common", "doc_id").sortWithinPartitions("common", "doc_id")
-                    .mapInPandas(_blocks, "doc_id long, block long, tokens array<long>"), "blocks")
-    posted = blocks.select("doc_id", "block", F.explode("tokens").alias("token"))
-    # A document goes to the comparison of its block with each block that shares one of its postings.
-    members = (posted.join(posted.select("token", F.col("block").alias("other")).distinct(), "token")
-               .select("doc_id", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                       (F.col("block") > F.col("other")).alias("second")).distinct())
-    sets = (texts.join(blocks.select("doc_id"), "doc_id", "left_semi")
-            .mapInArrow(_sets(words), "doc_id long, shingles array<long>"))
-    tasks = members.join(stored(sets, "shingles"), "doc_id")
-    return (tasks.select("left", "right", "second", "doc_id", "shingles").groupBy("left", "right")
-            .applyInArrow(_compare(percent, matches), "a long, b long"))
-
-
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+                    .mapInPandas(_blocks(block_documents), "doc_id long, block long, tokens array<long>"), "blocks")
+    sets = stored(texts.join(blocks.select("doc_id"), "doc_id", "left_semi")
+                  .mapInArrow(_sets(words), "doc_id long, shingles array<long>"), "shingles")
+
+    def compared(members: DataFrame) -> DataFrame:
+        return (members.distinct().join(sets, "doc_id").groupBy("left", "right")
+                .applyInArrow(_compare(percent, matches), "a long, b long"))
+
+    posted = blocks.select("doc_id", F.col("doc_id").alias("label"), "block", F.explode("tokens").alias("token"))
+    first = posted.groupBy("token").agg(F.min("block").alias("first"), F.max("block").alias("last")) \
+        .where("first < last").select("token", "first")
+    spread = stored(posted.join(first, "token"), "postings")
+    others = spread.where("block > first").select("token", F.col("block").alias("other")).distinct()
+    near = components(compared(
+        blocks.select("doc_id", F.col("doc_id").alias("label"), F.col("block").alias("left"),
+                      F.col("block").alias("right"), F.lit(False).alias("second"))
+        .union(spread.where("block > first").select(*_sent("first")))
+        .union(spread.where("block = first").join(others, "token").select(*_sent("other")))))
+
+    open_postings = (spread.where("block > first").join(near, spread["doc_id"] == near["id"], "left")
+                     .select("doc_id", "block", "token", F.coalesce("component_id", "doc_id").alias("label")))
+    held = open_postings.groupBy("token", F.col("block").alias("other")).agg(
+        F.min("label").alias("low"), F.max("label").alias("high"))
+    rest = compared(open_postings.join(held, "token")
+                    .where("block != other and (low != label or high != label)").select(*_sent("other")))
+    return components(near.where("id != component_id").select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+                      .union(rest))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
+                    block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of docs (doc_id, text).
 
     Two documents are linked when the Jaccard similarity of their sets of
@@ -221,7 +252,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links reach, named by its smallest doc_id, which is the one kept.
     Null texts and texts without words are linked with nothing.  Rows that
     repeat a doc_id each get the result of that id.  A row without a doc_id
-    is kept and links nothing.  Other columns are not read.
+    is kept and links nothing.  Other columns are not read.  At most
+    `block_documents` documents are compared with as many in one task; the
+    result does not depend on it.
     """
     texts = id_texts(docs)
     signed = stored(texts.mapInArrow(
@@ -230,7 +263,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     key = ["n_shingles", "set_a", "set_b"]
     classes = stored(named.groupBy(*key).agg(F.min("doc_id").alias("doc_id"),
                                              F.any_value("signature").alias("signature")), "classes")
-    linked = components(similar_links(texts, classes, words, percent))
+    linked = similar_components(texts, classes, words, percent, block_documents)
     groups = (classes.join(linked, classes["doc_id"] == linked["id"], "left")
               .select(*key, F.coalesce("component_id", "doc_id").alias("component_id")))
     return (signed.select("doc_id", *key).join(groups, key, "left")

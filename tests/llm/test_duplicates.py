@@ -70,7 +70,8 @@ def test_repeated_words_match_brute_force(docs, texts):
     assert found == removed(texts, 13, lambda t: [w.encode() for w in WORD.findall(t)], b" ".join)
 
 
-def test_near_duplicates_match_brute_force(docs, texts):
+@pytest.mark.parametrize("block_documents", [1024, 4])
+def test_near_duplicates_match_brute_force(docs, texts, block_documents):
     sets = {}
     for i, text in texts.items():
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
@@ -82,7 +83,8 @@ def test_near_duplicates_match_brute_force(docs, texts):
             if common and 100 * common >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 3, 85).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+             for r in near_duplicates(docs, 3, 85, block_documents).collect()}
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
