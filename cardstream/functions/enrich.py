@@ -46,7 +46,9 @@ def hour_of_day(time="time") -> Column:
 
 def real_date(year="year", month="month", day="day") -> Column:
     """The calendar date of year-month-day, or null when it is not a real date."""
-    return F.try_to_date(date_text(year, month, day), "yyyy-M-d")
+    digits = [F.lpad(_col(part).cast("string"), width, "0") for part, width in ((year, 4), (month, 2), (day, 2))]
+    return F.when(_col(year).between(1, 9999) & _col(month).between(1, 12) & _col(day).between(1, 31),
+                  F.concat_ws("-", *digits).try_cast("date"))
 
 
 def is_weekend(year="year", month="month", day="day") -> Column:

@@ -1,8 +1,8 @@
 """Checks on the raw topic: bad values, schema drift, copies, partition balance.
 
-These read the message envelope directly.  JSON is inspected with Spark's
-VARIANT type (``try_parse_json``), which tells JSON types apart without a
-Python parser.
+These read the message envelope directly.  What counts as an object is the
+same rule as in decoding; Spark's VARIANT type tells the types of fields apart
+without a Python parser.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardstream.schema import FIELD_NAMES, INTEGER_FIELDS, NUMBER_FIELDS
+from cardstream.sources.topic import STRICT_JSON, is_json, is_object
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -19,17 +20,12 @@ def _value_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def _parsed() -> Column:
-    return F.try_parse_json(_value_text())
-
-
 def value_problem() -> Column:
     """Why a message value is not a transaction object, or null when it is one."""
-    v = _parsed()
     return (F.when(F.col("msg_value").isNull(), F.lit("null"))
             .when(F.octet_length("msg_value") == 0, F.lit("empty"))
-            .when(~F.is_valid_utf8(_value_text()) | v.isNull(), F.lit("not_json"))
-            .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object")))
+            .when(~is_json(_value_text()), F.lit("not_json"))
+            .when(~is_object(_value_text()), F.lit("not_object")))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -41,9 +37,9 @@ def quarantine(messages: DataFrame) -> DataFrame:
                     _value_text().alias("message_value"), "reason"))
 
 
-def _field_issue(v: Column, name: str) -> Column:
+def _field_issue(v: Column, keys: Column, name: str) -> Column:
     """'missing', 'null', 'wrong_type' or null (fine) for one field of an object."""
-    fv = F.variant_get(v, f"$.{name}", "variant")
+    fv = v[name]
     kind = F.schema_of_variant(fv)
     if name in INTEGER_FIELDS:
         ok = kind.isin(*_INTEGER_TYPES)
@@ -51,22 +47,24 @@ def _field_issue(v: Column, name: str) -> Column:
         ok = kind.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     else:
         ok = kind == F.lit("STRING")
-    return (F.when(fv.isNull(), F.lit("missing"))
-            .when(F.is_variant_null(fv), F.lit("null"))
+    return (F.when(~F.array_contains(keys, name), F.lit("missing"))
+            .when(fv.isNull() | F.is_variant_null(fv), F.lit("null"))
             .when(~ok, F.lit("wrong_type")))
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per (field, issue): messages whose object misses a field, holds null, the wrong
     JSON type, or carries a field outside the 17 ('unknown' under its own name)."""
-    objects = (messages.select(_parsed().alias("v"), _value_text().alias("t"))
-               .where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")))
+    variants = ", ".join(f"{n} variant" for n in FIELD_NAMES)
+    objects = (messages.select(_value_text().alias("t")).where(is_object(F.col("t")))
+               .select(F.from_json("t", variants, STRICT_JSON).alias("v"),
+                       F.array_distinct(F.json_object_keys("t")).alias("keys")))
     known = F.array(*[F.lit(n) for n in FIELD_NAMES])
     issues = F.array(*[
-        F.struct(F.lit(n).alias("field"), _field_issue(F.col("v"), n).alias("issue"))
+        F.struct(F.lit(n).alias("field"), _field_issue(F.col("v"), F.col("keys"), n).alias("issue"))
         for n in FIELD_NAMES])
     unknown = F.transform(
-        F.array_except(F.coalesce(F.json_object_keys("t"), F.array().cast("array<string>")), known),
+        F.array_except("keys", known),
         lambda k: F.struct(k.alias("field"), F.lit("unknown").alias("issue")))
     found = objects.select(F.explode(F.filter(F.concat(issues, unknown),
                                               lambda s: s["issue"].isNotNull())).alias("x"))

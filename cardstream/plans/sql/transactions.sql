@@ -12,23 +12,23 @@ decoded AS (
   SELECT log_partition, log_offset,
          decode(msg_key) AS message_key,
          broker_ts AS kafka_timestamp,
-         CASE WHEN json_type(j, '$.user_id') <> 'NULL' THEN json_extract_string(j, '$.user_id') END AS user_id,
-         CASE WHEN json_type(j, '$.card_number') <> 'NULL' THEN json_extract_string(j, '$.card_number') END AS card_number,
+         CASE WHEN json_type(j, '$.user_id') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.user_id') END AS user_id,
+         CASE WHEN json_type(j, '$.card_number') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.card_number') END AS card_number,
          CASE WHEN json_type(j, '$.year') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.year') AS INTEGER) END AS year,
          CASE WHEN json_type(j, '$.month') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.month') AS INTEGER) END AS month,
          CASE WHEN json_type(j, '$.day') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.day') AS INTEGER) END AS day,
-         CASE WHEN json_type(j, '$.time') <> 'NULL' THEN json_extract_string(j, '$.time') END AS time,
+         CASE WHEN json_type(j, '$.time') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.time') END AS time,
          CASE WHEN json_type(j, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.amount') AS DOUBLE) END AS amount,
-         CASE WHEN json_type(j, '$.use_chip') <> 'NULL' THEN json_extract_string(j, '$.use_chip') END AS use_chip,
-         CASE WHEN json_type(j, '$.merchant_name') <> 'NULL' THEN json_extract_string(j, '$.merchant_name') END AS merchant_name,
-         CASE WHEN json_type(j, '$.merchant_city') <> 'NULL' THEN json_extract_string(j, '$.merchant_city') END AS merchant_city,
-         CASE WHEN json_type(j, '$.merchant_state') <> 'NULL' THEN json_extract_string(j, '$.merchant_state') END AS merchant_state,
-         CASE WHEN json_type(j, '$.zip_code') <> 'NULL' THEN json_extract_string(j, '$.zip_code') END AS zip_code,
-         CASE WHEN json_type(j, '$.mcc') <> 'NULL' THEN json_extract_string(j, '$.mcc') END AS mcc,
-         CASE WHEN json_type(j, '$.errors') <> 'NULL' THEN json_extract_string(j, '$.errors') END AS errors,
-         CASE WHEN json_type(j, '$.is_fraud') <> 'NULL' THEN json_extract_string(j, '$.is_fraud') END AS is_fraud,
-         CASE WHEN json_type(j, '$.ingested_at') <> 'NULL' THEN json_extract_string(j, '$.ingested_at') END AS ingested_at,
-         CASE WHEN json_type(j, '$.source') <> 'NULL' THEN json_extract_string(j, '$.source') END AS source
+         CASE WHEN json_type(j, '$.use_chip') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.use_chip') END AS use_chip,
+         CASE WHEN json_type(j, '$.merchant_name') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.merchant_name') END AS merchant_name,
+         CASE WHEN json_type(j, '$.merchant_city') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.merchant_city') END AS merchant_city,
+         CASE WHEN json_type(j, '$.merchant_state') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.merchant_state') END AS merchant_state,
+         CASE WHEN json_type(j, '$.zip_code') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.zip_code') END AS zip_code,
+         CASE WHEN json_type(j, '$.mcc') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.mcc') END AS mcc,
+         CASE WHEN json_type(j, '$.errors') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.errors') END AS errors,
+         CASE WHEN json_type(j, '$.is_fraud') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.is_fraud') END AS is_fraud,
+         CASE WHEN json_type(j, '$.ingested_at') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.ingested_at') END AS ingested_at,
+         CASE WHEN json_type(j, '$.source') NOT IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN json_extract_string(j, '$.source') END AS source
   FROM msgs
 ),
 dated AS (

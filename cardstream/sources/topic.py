@@ -18,9 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.functions.enrich import enrich_columns
-from cardstream.schema import (BRONZE_COLUMNS, FIELD_NAMES, MESSAGE_SCHEMA,
+from cardstream.schema import (BRONZE_COLUMNS, FIELD_NAMES, MESSAGE_SCHEMA, NUMBER_FIELDS,
                                TRANSACTION_SCHEMA)
 
+#: Spark's parser also takes single quotes and NaN unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a topic stored as Parquet (a file or a folder of files)."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
@@ -67,9 +71,35 @@ def from_kafka_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def decoded_struct(value: Column) -> Column:
-    """from_json of the message text against the 17-field schema."""
-    return F.from_json(value.cast("string"), TRANSACTION_SCHEMA)
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value; a repeated key is allowed.
+
+    Spark's parser ignores what follows the first value.  So the text is read
+    as the first of two list items, and the second must come out as well.
+    """
+    end = F.crc32(text.cast("binary")).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.is_valid_utf8(text) & (F.size(items) == 2) & (F.try_element_at(items, F.lit(2)) == end),
+                      F.lit(False))
+
+
+def is_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object."""
+    return text.rlike(r"^\s*\{") & is_json(text)
+
+
+def _string_field(text: Column, parsed: Column, name: str) -> Column:
+    """A field that holds a JSON string, or a number as written; other types are null.
+
+    The parser returns any type as text, so a value that may come from
+    another type is looked at again; few are.
+    """
+    value = parsed[name]
+    kind = F.schema_of_variant(F.from_json(text, f"{name} variant", STRICT_JSON)[name])
+    number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (F.when(~value.rlike(r"^([\[{]|true$|false$|-?[0-9]+(\.|E))"), value)
+            .when(kind == "STRING", value)
+            .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.nullif(number, F.lit("")), value)))
 
 
 def _clean_amount(amount: Column) -> Column:
@@ -80,11 +110,14 @@ def _clean_amount(amount: Column) -> Column:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Envelope plus the 17 typed transaction fields, one row per message."""
-    t = decoded_struct(F.col("msg_value"))
-    fields = [
-        _clean_amount(t["amount"]).alias("amount") if n == "amount" else t[n].alias(n)
-        for n in FIELD_NAMES
-    ]
+    text = F.col("msg_value").cast("string")
+    # Without inner braces nothing but white space can follow the object, which saves a second look.
+    alone = F.is_valid_utf8(text) & (text.rlike(r"^\s*\{[^{}]*+\}\s*$") | is_object(text))
+    t = F.from_json(text, TRANSACTION_SCHEMA, STRICT_JSON)
+    fields = []
+    for n in FIELD_NAMES:
+        value = _clean_amount(t[n]) if n == "amount" else t[n] if n in NUMBER_FIELDS else _string_field(text, t, n)
+        fields.append(F.when(alone, value).alias(n))
     return messages.select(
         F.col("log_partition"),
         F.col("log_offset"),

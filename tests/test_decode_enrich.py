@@ -28,6 +28,7 @@ EDGES = [
     ((2024, 2, 31, "12:00:00", 1999.99), ("2024-2-31 12:00:00", 12, "No", "Large")),
     ((2024, 3, 4, "noon", 2000), ("2024-3-4 noon", None, "No", "Very Large")),
     ((2024, 3, 4, "25:00:00", -20), ("2024-3-4 25:00:00", 25, "No", "Small")),
+    ((24, 3, 9, "10:00:00", 1), ("24-3-9 10:00:00", 10, "Yes", "Small")),
     ((None, 3, 9, "10:00:00", None), ("3-9 10:00:00", 10, "No", "Very Large")),
     ((None, None, None, None, None), ("", None, "No", "Very Large")),
 ]
@@ -60,6 +61,46 @@ def test_wrong_types_and_bad_values(spark):
     assert drift[("amount", "wrong_type")] == 2 and drift[("mcc", "wrong_type")] == 1
 
 
+# Made-up message values: text, reason for quarantine (None: an object), and the merchant code decoded from it.
+VALUES = [
+    (b'{"mcc": "5411"}', None, "5411"),
+    (b' {"mcc": "5411"}\n', None, "5411"),
+    (b'{"mcc": "{5411}", "more": {"a": [1]}}', None, "{5411}"),
+    (b'{"mcc": "1", "mcc": "2"}', None, "2"),
+    (b'{"mcc": 7}', None, "7"),
+    (b'{"mcc": 1e3}', None, "1e3"),
+    (b'{"mcc": 12.50}', None, "12.50"),
+    (b'{"mcc": "12.50"}', None, "12.50"),
+    (b'{"mcc": true}', None, None),
+    (b'{"mcc": "true"}', None, "true"),
+    (b'{"mcc": []}', None, None),
+    (b'{"mcc": {"a": 1}}', None, None),
+    (b'{"mcc": null}', None, None),
+    (b'{"mcc": "5411"} and more', "not_json", None),
+    (b'{"mcc": "5411"} {"mcc": "5411"}', "not_json", None),
+    (b'{"mcc": "5411"}, {"mcc": "5411"}', "not_json", None),
+    (b'{"mcc": "5411"}] [{}', "not_json", None),
+    (b"{'mcc': '5411'}", "not_json", None),
+    (b'{"mcc": "54\xff"}', "not_json", None),
+    (b'{"mcc": "5411"', "not_json", None),
+    (b"  ", "not_json", None),
+    (b'[{"mcc": "5411"}]', "not_object", None),
+    (b'"text"', "not_object", None),
+    (b"null", "not_object", None),
+]
+
+
+def test_decoding_quarantine_and_drift_agree_on_objects(spark):
+    ts = dt.datetime(2024, 3, 4, 12, 0, 0)
+    messages = spark.createDataFrame([(i, 0, b"k", v, ts) for i, (v, _, _) in enumerate(VALUES)], MESSAGE_SCHEMA)
+    decoded = {r.log_offset: r.mcc for r in decode(messages).collect()}
+    reasons = {r.log_offset: r.reason for r in topic_health.quarantine(messages).collect()}
+    assert [(v, reasons.get(i), decoded[i]) for i, (v, _, _) in enumerate(VALUES)] == VALUES
+    drift = {(r.field, r.issue): r.messages for r in topic_health.schema_drift(messages).collect()}
+    assert drift["user_id", "missing"] == sum(reason is None for _, reason, _ in VALUES)
+    assert drift["mcc", "wrong_type"] == 6 and drift["mcc", "null"] == 1 and drift["more", "unknown"] == 1
+
+
 def test_measure_edges(spark):
     rows = [("g", 10.0, "Yes", "No"), ("g", 20.0, "yes", ""), ("g", None, None, "Bad PIN"),
             ("g", None, " Yes", None)]
