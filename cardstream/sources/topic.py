@@ -97,7 +97,7 @@ def _string_field(text: Column, parsed: Column, name: str) -> Column:
     value = parsed[name]
     kind = F.schema_of_variant(F.from_json(text, f"{name} variant", STRICT_JSON)[name])
     number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return (F.when(~value.rlike(r"^([\[{]|true$|false$|-?[0-9]+(\.|E))"), value)
+    return (F.when(value.isNull() | ~value.rlike(r"^([\[{]|true$|false$|-?[0-9]+(\.|E))"), value)
             .when(kind == "STRING", value)
             .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.nullif(number, F.lit("")), value)))
 
@@ -113,11 +113,10 @@ def decode(messages: DataFrame) -> DataFrame:
     text = F.col("msg_value").cast("string")
     # Without inner braces nothing but white space can follow the object, which saves a second look.
     alone = F.is_valid_utf8(text) & (text.rlike(r"^\s*\{[^{}]*+\}\s*$") | is_object(text))
-    t = F.from_json(text, TRANSACTION_SCHEMA, STRICT_JSON)
-    fields = []
-    for n in FIELD_NAMES:
-        value = _clean_amount(t[n]) if n == "amount" else t[n] if n in NUMBER_FIELDS else _string_field(text, t, n)
-        fields.append(F.when(alone, value).alias(n))
+    # Outside any condition, so that Spark parses a message once for all its fields.
+    t = F.from_json(F.when(alone, text), TRANSACTION_SCHEMA, STRICT_JSON)
+    fields = [(_clean_amount(t[n]) if n == "amount" else t[n] if n in NUMBER_FIELDS else _string_field(text, t, n))
+              .alias(n) for n in FIELD_NAMES]
     return messages.select(
         F.col("log_partition"),
         F.col("log_offset"),
