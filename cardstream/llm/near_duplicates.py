@@ -30,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstream.llm.components import components
@@ -123,21 +123,30 @@ def _sets(size: int):
     return run
 
 
-def _blocks(size: int):
-    """Number consecutive documents into blocks of at most `size` documents and bounded shingles."""
+def _weighed(least: int):
+    """Number the partition and give each document a weight and the weight of those before it."""
     def run(frames):
-        block, documents, shingles = TaskContext.get().partitionId() << 32, 0, 0
+        before = 0
         for frame in frames:
-            numbers = []
-            for n in frame["n_shingles"]:
-                if documents and (documents >= size or shingles + n > BLOCK_SHINGLES):
-                    block, documents, shingles = block + 1, 0, 0
-                documents, shingles = documents + 1, shingles + n
-                numbers.append(block)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "block": numbers, "tokens": frame["tokens"]})
+            weight = frame["n_shingles"].clip(lower=least)
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "part": TaskContext.get().partitionId(), "weight": weight,
+                                "before": before + weight.cumsum() - weight, "tokens": frame["tokens"]})
+            before += int(weight.sum())
     return run
 
 
+def _blocks(ordered: DataFrame, documents: int) -> DataFrame:
+    """Cut documents, in their order and across partitions, into blocks of bounded count and size."""
+    weighed = stored(ordered.mapInPandas(
+        _weighed(BLOCK_SHINGLES // documents),
+        "doc_id long, part int, weight long, before long, tokens array<long>"), "order")
+    # One row per partition.
+    parts = weighed.groupBy("part").agg(F.sum("weight").alias("weight"))
+    offsets = parts.select("part", (F.sum("weight").over(Window.orderBy("part")) - F.col("weight")).alias("offset"))
+    return weighed.join(offsets, "part").select(
+        "doc_id", F.floor((F.col("offset") + F.col("before")) / BLOCK_SHINGLES).alias("block"), "tokens")
+
+
 def new_links(left: list, right: list | None, percent: int, matches: int, labels: list) -> list[tuple[int, int]]:
     """Links (i, j) that connect all similar pairs between two blocks, or within one.
 
@@ -213,8 +222,8 @@ def similar_components(texts: DataFrame, classes: DataFrame, words: int, percent
                 .where(F.size("all") >= matches)
                 .select("doc_id", "n_shingles", F.element_at("all", -1).alias("common"),
                         F.expr(f"slice(all.token, 1, size(all) - {matches - 1})").alias("tokens")))
-    blocks = stored(prefixes.repartitionByRange("common", "doc_id").sortWithinPartitions("common", "doc_id")
-                    .mapInPandas(_blocks(block_documents), "doc_id long, block long, tokens array<long>"), "blocks")
+    ordered = prefixes.repartitionByRange("common", "doc_id").sortWithinPartitions("common", "doc_id")
+    blocks = stored(_blocks(ordered, block_documents), "blocks")
     sets = stored(texts.join(blocks.select("doc_id"), "doc_id", "left_semi")
                   .mapInArrow(_sets(words), "doc_id long, shingles array<long>"), "shingles")
 
