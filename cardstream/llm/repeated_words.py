@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.llm.repeats import Segments, Unit, covered, digest_of, repeated_windows
+from cardstream.llm.repeats import Segments, Unit, covered, repeated_windows
 from cardstream.llm.repeated_bytes import EMPTY_SHA256
 from cardstream.llm.tables import id_texts, stored
 from cardstream.llm.words import find_words
@@ -47,15 +47,15 @@ class FMIndex:
 
     def __init__(self, text: np.ndarray, depth: int):
         rank, reach = text.astype(np.int64), 1
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         while reach < depth:
             ahead = np.append(rank[reach:], np.zeros(min(reach, len(rank)), np.int64))[:len(rank)]
-            key = rank * (int(rank.max(initial=0)) + 1 + len(rank)) + ahead
-            order = np.argsort(key, kind="stable")
+            key = rank * (int(rank.max(initial=0)) + 1) + ahead
+            order = np.argsort(key)
             key = key[order]
             rank[order] = np.cumsum(np.append(0, key[1:] != key[:-1]))
             reach *= 2
-        #: Places of the text in the order of what follows; suffixes equal up to `depth` words are in text order.
+        #: Places of the text in the order of the `depth` words that follow.
         self.suffixes = order
         symbols = text[order - 1]
         self.begin = np.append(0, np.cumsum(np.bincount(text)))
@@ -64,21 +64,30 @@ class FMIndex:
             bits = (symbols >> bit) & 1
             self.levels.append((bit, BitRank(bits), int(len(bits) - bits.sum())))
             symbols = np.concatenate([symbols[bits == 0], symbols[bits == 1]])
+        #: What to add to a word's place on the lowest level for its place among the suffixes.
+        self.shift = self.begin[:-1] - self._descend(np.arange(len(self.begin) - 1), np.zeros(len(self.begin) - 1, int))
+
+    def _descend(self, word: np.ndarray, place: np.ndarray) -> np.ndarray:
+        for bit, ranks, zeros in self.levels:
+            ones = ranks.ones(place)
+            place = np.where((word >> bit) & 1 == 1, zeros + ones, place - ones)
+        return place
+
+    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranges of the sequences that begin with `word`."""
+        return self.begin[word], self.begin[word + 1]
 
     def extend(self, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of the sequences that begin with `word` and go on as in low..high."""
-        start = np.zeros(len(word), np.int64)
-        for bit, ranks, zeros in self.levels:
-            one = (word >> bit) & 1 == 1
-            a, b, c = ranks.ones(start), ranks.ones(low), ranks.ones(high)
-            start = np.where(one, zeros + a, start - a)
-            low = np.where(one, zeros + b, low - b)
-            high = np.where(one, zeros + c, high - c)
-        return self.begin[word] + low - start, self.begin[word] + high - start
+        shift = self.shift[word]
+        return shift + self._descend(word, low), shift + self._descend(word, high)
 
 
 def word_index(segments: Segments, unit: Unit) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest document of each window, by backward search of every window."""
+    """Smallest document of each window, by backward search of every window.
+
+    A search ends early when a single place is left: that is the window's own.
+    """
     texts, ids, _ = segments
     words = find_words(texts)
     text = pa.array(words.hash).dictionary_encode().indices.to_numpy().astype(np.int64) + 1
@@ -90,9 +99,11 @@ def word_index(segments: Segments, unit: Unit) -> tuple[np.ndarray, np.ndarray]:
     cuts = np.append(0, np.cumsum(counts - unit.length + 1))
     windows = np.diff(cuts)
     begin = np.arange(cuts[-1]) - np.repeat(cuts[:-1] - firsts[:-1], windows)
-    low, high = np.zeros(len(begin), np.int64), np.full(len(begin), len(joined), np.int64)
-    for step in range(unit.length - 1, -1, -1):
-        low, high = index.extend(joined[begin + step], low, high)
+    low, high = index.find(joined[begin + unit.length - 1])
+    several = np.arange(len(begin))
+    for step in range(unit.length - 2, -1, -1):
+        several = several[high[several] - low[several] > 1]
+        low[several], high[several] = index.extend(joined[begin[several] + step], low[several], high[several])
     owner = ids[np.repeat(np.arange(len(ids)), counts + 1)[index.suffixes]]
     starts, which = np.unique(low, return_inverse=True)
     ends = np.zeros(len(starts), np.int64)
@@ -115,12 +126,30 @@ def _kept(length: int):
     return run
 
 
+def _plain(batches):
+    for batch in batches:
+        # bytes.split() cuts at the space and the five control characters from tab to carriage return.
+        words = [t.split() for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
+        bodies = [b" ".join(w) for w in words]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(bodies, pa.binary()), pa.array([len(w) for w in words], pa.int64()),
+             pa.array([hashlib.sha256(b).digest() for b in bodies], pa.binary())],
+            ["doc_id", "body", "n_words", "digest"])
+
+
 def plain_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, body, n_words): each text's words joined by one space; null has none."""
-    body = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return id_texts(docs).select("doc_id", body.alias("body")).withColumn("n_words", F.when(
-        F.col("body") == "", 0).otherwise(1 + F.octet_length("body") - F.octet_length(F.translate("body", " ", "")))
-        .cast("long"))
+    """Stored (doc_id, body, n_words, digest): each text's words joined by one space, and their SHA-256; null has none."""
+    texts = id_texts(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return stored(texts.mapInArrow(_plain, "doc_id long, body binary, n_words long, digest binary"), "plain_words")
+
+
+def _without_repeats(plain: DataFrame, length: int, gram: int) -> DataFrame:
+    plain = plain.where(f"doc_id is not null and n_words >= {length}")
+    copies, others = repeated_windows(plain.select("doc_id", "body", "digest"), Unit(length, gram, words=True),
+                                      word_index)
+    whole = copies.join(plain.select("doc_id", F.col("n_words").alias("n_removed")).distinct(), "doc_id").select(
+        "doc_id", "n_removed", F.lit(b"").alias("kept"), F.lit(EMPTY_SHA256).alias("kept_sha256"))
+    return others.mapInPandas(_kept(length), whole.schema).unionByName(whole)
 
 
 def without_repeated_words(docs: DataFrame, length: int = REPEAT_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
@@ -132,20 +161,14 @@ def without_repeated_words(docs: DataFrame, length: int = REPEAT_WORDS, gram: in
     nor cost others any, and repeated rows count once.  Other columns are not
     read.
     """
-    plain = plain_words(docs).where(f"doc_id is not null and n_words >= {length}")
-    bodies = plain.select("doc_id", F.col("body").cast("binary").alias("body"))
-    copies, others = repeated_windows(bodies.withColumn("digest", digest_of(F.col("body"))),
-                                      Unit(length, gram, words=True), word_index)
-    whole = copies.join(plain.select("doc_id", F.col("n_words").alias("n_removed")).distinct(), "doc_id").select(
-        "doc_id", "n_removed", F.lit(b"").alias("kept"), F.lit(EMPTY_SHA256).alias("kept_sha256"))
-    return others.mapInPandas(_kept(length), whole.schema).unionByName(whole)
+    return _without_repeats(plain_words(docs), length, gram)
 
 
 def repeated_words_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to earlier ones, in words."""
-    docs = read_table(spark, data_dir, "documents")
-    lost = stored(without_repeated_words(docs).drop("kept"), "repeated_words")
-    return (plain_words(docs).select("doc_id", "n_words", F.sha2("body", 256).alias("sha256"))
+    plain = plain_words(read_table(spark, data_dir, "documents"))
+    lost = stored(_without_repeats(plain, REPEAT_WORDS, GRAM_WORDS).drop("kept"), "repeated_words")
+    return (plain.select("doc_id", "n_words", F.lower(F.hex("digest")).alias("sha256"))
             .join(lost, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
                     F.coalesce("kept_sha256", "sha256").alias("kept_sha256")))
