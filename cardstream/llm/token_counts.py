@@ -48,8 +48,8 @@ class TokenLedger:
         A row replaces what the ledger holds for its doc_id under this
         tokenizer; a deleted row only takes it away.  Null and empty texts
         count as documents of no tokens.  Repeated rows all count, and later go
-        together.
-        count but can never be revised.  Batches must come in order.
+        together.  Rows without a doc_id count but can never be revised.
+        Batches must come in order.
         """
         columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                    F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang")]
