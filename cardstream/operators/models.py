@@ -3,18 +3,21 @@
 Features are built with DataFrame operators; history features are per-user
 and per-code aggregates of the training period only, joined back by key, so
 a scored row never sees its own label or any later label.  Training and
-scoring are distributed Spark ML stages; the fitted pipeline is saved and
-loaded back, and the loaded model scores batch or streaming rows alike.
+scoring are distributed Spark ML stages.  The fitted pipeline is saved together
+with the history tables, so the saved folder alone scores batch or streaming
+rows, without the topic it was trained on.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.functions.enrich import real_date
@@ -28,6 +31,13 @@ _NUMERIC = ["log_amount", "refund", "night", "hour_f", "weekend", "error", "onli
             "user_amount_ratio", "user_history", "mcc_fraud_rate"]
 
 
+class FraudModel(NamedTuple):
+    """A fitted pipeline and the history tables that its features need."""
+
+    pipeline: PipelineModel
+    history: dict[str, DataFrame]
+
+
 def labelled(txns: DataFrame) -> DataFrame:
     """Rows with a real date, label 1 for is_fraud exactly 'Yes' else 0."""
     return (txns.withColumn("txn_date", real_date()).where(F.col("txn_date").isNotNull())
@@ -87,16 +97,37 @@ def fraud_pipeline() -> Pipeline:
     return Pipeline(stages=idx + [enc, asm, gbt])
 
 
-def train_fraud_model(train_rows: DataFrame, hist: dict[str, DataFrame], model_path: str) -> PipelineModel:
-    """Fit the pipeline on labelled training rows and save it to ``model_path``."""
-    model = fraud_pipeline().fit(features(train_rows, hist))
-    model.write().save(model_path)
-    return model
+def train_fraud_model(train_rows: DataFrame, model_path: str) -> FraudModel:
+    """Fit the pipeline on labelled training rows and save all that scoring needs to ``model_path``.
+
+    The features are written there too, so that the many passes of the fit
+    read them instead of deriving them again.
+    """
+    spark = train_rows.sparkSession
+    train_rows.persist()
+    try:
+        for name, table in history(train_rows).items():
+            table.write.parquet(f"{model_path}/history/{name}")
+        (features(train_rows, _saved_history(spark, model_path)).select("label", *_CATEGORICAL, *_NUMERIC)
+         .write.parquet(f"{model_path}/training_features"))
+    finally:
+        train_rows.unpersist()
+    fitted = fraud_pipeline().fit(spark.read.parquet(f"{model_path}/training_features"))
+    fitted.write().save(f"{model_path}/pipeline")
+    return load_fraud_model(spark, model_path)
+
+
+def _saved_history(spark: SparkSession, model_path: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(f"{model_path}/history/{name}") for name in ("users", "codes")}
+
 
+def load_fraud_model(spark: SparkSession, model_path: str) -> FraudModel:
+    return FraudModel(PipelineModel.load(f"{model_path}/pipeline"), _saved_history(spark, model_path))
 
-def fraud_score(model: PipelineModel, rows: DataFrame, hist: dict[str, DataFrame]) -> DataFrame:
+
+def fraud_score(model: FraudModel, rows: DataFrame) -> DataFrame:
     """Probability of fraud for each row (batch or stream) under a fitted model."""
-    scored = model.transform(features(rows, hist))
+    scored = model.pipeline.transform(features(rows, model.history))
     return scored.withColumn("fraud_score", vector_to_array("probability")[1])
 
 
@@ -106,26 +137,16 @@ def split(txns: DataFrame, split_date: str = SPLIT_DATE) -> tuple[DataFrame, Dat
     return rows.where(F.col("txn_date") < cut), rows.where(F.col("txn_date") >= cut)
 
 
-def score_later_rows(txns: DataFrame, model_path: str, split_date: str = SPLIT_DATE) -> DataFrame:
-    """Train on rows dated before ``split_date``, save, reload, score the rest."""
-    train, later = split(txns, split_date)
-    hist = history(train)
-    train_fraud_model(train, hist, model_path)
-    model = PipelineModel.load(model_path)
-    return fraud_score(model, later, hist).select("log_partition", "log_offset", "fraud_score", "label")
-
-
-def score_stream(model_path: str, stream_rows: DataFrame, hist: dict[str, DataFrame],
-                 split_date: str = SPLIT_DATE) -> DataFrame:
+def score_stream(model_path: str, stream_rows: DataFrame, split_date: str = SPLIT_DATE) -> DataFrame:
     """Score new enriched rows of a stream with the saved model.
 
     The history tables are static, so each micro-batch joins them like a
     lookup; rows dated before ``split_date`` belong to the training period
     and are not scored.
     """
-    model = PipelineModel.load(model_path)
+    model = load_fraud_model(stream_rows.sparkSession, model_path)
     later = labelled(stream_rows).where(F.col("txn_date") >= F.lit(split_date).cast("date"))
-    return fraud_score(model, later, hist).select("log_partition", "log_offset", "fraud_score", "label")
+    return fraud_score(model, later).select("log_partition", "log_offset", "fraud_score", "label")
 
 
 def roc_auc(scored: DataFrame, score: str = "fraud_score", label: str = "label") -> float:

@@ -239,9 +239,8 @@ def fraud_scoring(spark, data_dir):
     from cardstream.session import new_run_dir
     run = new_run_dir(spark, "fraud_model")
     train, _ = models.split(transactions(spark, data_dir))
-    hist = models.history(train)
-    models.train_fraud_model(train, hist, f"{run}/model")
-    scores = models.score_stream(f"{run}/model", topic.bronze_rows(topic_stream(spark, data_dir)), hist)
+    models.train_fraud_model(train, f"{run}/model")
+    scores = models.score_stream(f"{run}/model", topic.bronze_rows(topic_stream(spark, data_dir)))
     (scores.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint")
      .trigger(availableNow=True).start(f"{run}/scores").awaitTermination())
     return spark.read.parquet(f"{run}/scores")

@@ -84,15 +84,13 @@ def test_saved_model_scores_the_stream_like_the_batch(spark, sf001, scratch):
     from cardstream.sources.topic import bronze_rows
     txns = batch.transactions(spark, sf001)
     train, later = models.split(txns)
-    hist = models.history(train)
-    models.train_fraud_model(train, hist, f"{scratch}/model")
-    stream = models.score_stream(f"{scratch}/model", bronze_rows(topic_stream(spark, sf001)), hist)
+    models.train_fraud_model(train, f"{scratch}/model")
+    stream = models.score_stream(f"{scratch}/model", bronze_rows(topic_stream(spark, sf001)))
     q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/cp")
          .trigger(availableNow=True).start(f"{scratch}/scores"))
     q.awaitTermination()
     got = spark.read.parquet(f"{scratch}/scores")
-    from pyspark.ml import PipelineModel
-    want = models.fraud_score(PipelineModel.load(f"{scratch}/model"), later, hist).select(*got.columns)
+    want = models.fraud_score(models.load_fraud_model(spark, f"{scratch}/model"), later).select(*got.columns)
     assert got.count() == later.count()
     a = {(r.log_partition, r.log_offset): round(r.fraud_score, 9) for r in got.collect()}
     b = {(r.log_partition, r.log_offset): round(r.fraud_score, 9) for r in want.collect()}
