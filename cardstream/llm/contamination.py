@@ -5,9 +5,10 @@ inside a sentence turn into typed placeholders, and punctuation goes.  All
 windows of a benchmark template are hashed; a document is cut into windows
 side by side, which still meet every shared run of nine words.  Where windows
 match, the whole item is laid over the document and compared word by word.
-Slots are checked for consistency: one value in the item must stand for one
-value in the document, so a question with other parameters counts, but an
-accidental likeness does not.
+Slots are checked for consistency: a value of the item may stay, or become one
+other value throughout, also one that another value becomes.  If it stays in
+some places only, the others count as wrong words.  If it becomes several new
+values and stays nowhere, the likeness is taken for an accident.
 
 Everything is built from DataFrame functions; no Python runs on the executors.
 """
@@ -85,14 +86,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = LEAST_PER
         "transform(form, (w, i) -> struct(w as item, raw[i] as item_value,"
         " if(start + i between 0 and size(doc_form) - 1, get(doc_form, start + i), null) as doc,"
         " if(start + i between 0 and size(doc_form) - 1, get(doc_raw, start + i), null) as doc_value))"))
+    places = places.withColumn("slots", F.expr(
+        f"array_distinct(transform(filter(pairs, p -> p.item <=> p.doc and p.item like '{_SLOT_MARK}%'),"
+        " p -> struct(p.item_value, p.doc_value)))"))
+    places = places.withColumn("unchanged", F.expr("filter(slots, s -> s.item_value = s.doc_value).item_value"))
+    places = places.withColumn("replaced", F.expr(
+        "filter(slots, s -> not array_contains(unchanged, s.item_value)).item_value"))
+    wrong = f"p.item like '{_SLOT_MARK}%' and p.item_value <> p.doc_value and array_contains(unchanged, p.item_value)"
     places = places.select(
-        "doc_id", "item_id", F.greatest("start", F.lit(0)).alias("first_word"),
-        F.expr("100 * size(filter(pairs, p -> p.item <=> p.doc)) / size(pairs)").alias("percent"),
-        F.expr(f"array_distinct(transform(filter(pairs, p -> p.item <=> p.doc and p.item like '{_SLOT_MARK}%'),"
-               " p -> struct(p.item_value, p.doc_value)))").alias("slots"))
-    consistent = ("size(slots) = size(array_distinct(slots.item_value))"
-                  " and size(slots) = size(array_distinct(slots.doc_value))")
-    return (places.where((F.col("percent") >= percent) & F.expr(consistent))
+        "doc_id", "item_id", F.greatest("start", F.lit(0)).alias("first_word"), "slots", "replaced",
+        F.expr("100 * size(filter(pairs, p -> p.item <=> p.doc and"
+               f" not ({wrong}))) / size(pairs)").alias("percent"))
+    return (places.where((F.col("percent") >= percent) & F.expr("size(replaced) = size(array_distinct(replaced))"))
             .groupBy("doc_id", "item_id")
             .agg(F.min_by(F.struct("first_word", "percent",
                                    F.expr("exists(slots, s -> s.item_value <> s.doc_value)").alias("new_values")),

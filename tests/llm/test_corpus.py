@@ -87,6 +87,16 @@ def test_questions_with_other_parameters_are_found(spark):
     assert [(r.doc_id, r.item_id, r.new_values) for r in rows] == [(0, 7, True)]
 
 
+def test_values_may_become_equal_and_one_may_change_alone(spark):
+    rest = "in a box at home and gives some of them to a friend who lives at the end of the long street"
+    items = spark.createDataFrame([(1, f"he keeps 3 pens and 5 books {rest}"), (2, f"she hides 3 pens and 3 books {rest}")],
+                                  "item_id long, text string")
+    texts = [f"he keeps 4 pens and 4 books {rest}", f"she hides 3 pens and 4 books {rest}"]
+    rows = contamination.contaminated(table(spark, texts), items).collect()
+    assert {(0, 1), (1, 2)} <= {(r.doc_id, r.item_id) for r in rows}
+    assert next(r.percent for r in rows if (r.doc_id, r.item_id) == (1, 2)) < 100
+
+
 def test_token_totals_follow_signed_changes(spark, scratch):
     schema = "doc_id long, text string, source string, lang string, deleted boolean"
     ledger = token_counts.TokenLedger(spark, scratch)
