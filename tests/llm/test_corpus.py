@@ -97,6 +97,21 @@ def test_values_may_become_equal_and_one_may_change_alone(spark):
     assert next(r.percent for r in rows if (r.doc_id, r.item_id) == (1, 2)) < 100
 
 
+def test_short_questions_and_longer_names_are_found_at_every_offset(spark):
+    story = ("then Maria walks home along the river and meets a friend who sells fresh bread near the market")
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who wrote Hamlet?"), (3, story),
+                                   (4, "the green lamp hums softly"), (5, "42")], "item_id long, text string")
+    before = [" ".join(["word"] * n) for n in range(6)]
+    texts = [f"{b} what is the capital of France? {b}" for b in before] + [f"{b} who wrote Hamlet? {b}" for b in before]
+    texts += [story.replace("Maria", "Anna Lee"), "the green lamp sings softly", "he has 17", "he has 42",
+              "so Anna Lee said who wrote Hamlet"]
+    rows = contamination.contaminated(table(spark, texts), items).collect()
+    expected = {(i, 1) for i in range(6)} | {(i, 2) for i in range(6, 12)} | {(12, 3), (13, 4), (15, 5), (16, 2)}
+    assert {(r.doc_id, r.item_id) for r in rows} == expected
+    assert {r.doc_id: r.first_word for r in rows} == {
+        **{i: i % 6 for i in range(12)}, 12: 0, 13: 0, 15: 2, 16: 4}
+
+
 def test_token_totals_follow_signed_changes(spark, scratch):
     schema = "doc_id long, text string, source string, lang string, deleted boolean"
     ledger = token_counts.TokenLedger(spark, scratch)
