@@ -4,40 +4,83 @@ Each stage reads what the one before it kept, as Parquet, and its decisions
 take effect: toxic documents go, then identical and nearly identical ones
 but for one of each group, then documents that hold benchmark questions; the
 rest is packed.  All stages but the last return the columns of documents.
+
+Decisions are made and applied row by row, under a key that each stage gives
+its rows, so documents without a doc_id or with a shared one are judged too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardstream.llm.contamination import contaminated
 from cardstream.llm.exact_duplicates import exact_duplicates
 from cardstream.llm.near_duplicates import near_duplicates
 from cardstream.llm.packing import pack
+from cardstream.llm.tables import stored
 from cardstream.llm.toxicity import fit_toxicity, toxicity_scores
 from cardstream.session import new_run_dir, read_table
 
 
+ROW_KEY = "_row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a unique number each, stored so that the numbers stay."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed_documents")
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """Keyed rows as operators read them, with the key in place of the doc_id."""
+    return rows.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of keyed rows but for those whose key is a doc_id of keys."""
+    return rows.join(keys.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").drop(ROW_KEY)
+
+
+def one_of_each(rows: DataFrame, members: DataFrame, largest: bool) -> DataFrame:
+    """Keyed rows without all but one of each group in members (doc_id, group).
+
+    The row with the largest or smallest doc_id stays; one without a doc_id
+    stays only if the whole group has none.
+    """
+    members = stored(members.join(rows.select(F.col(ROW_KEY).alias("doc_id"), F.col("doc_id").cast("long").alias("id")),
+                                 "doc_id"),
+                     "duplicate_groups")
+    choice = F.max if largest else F.min
+    best = members.groupBy("group").agg(choice(F.struct(
+        F.col("id").isNotNull() if largest else F.col("id").isNull(), "id", "doc_id")).alias("best"))
+    return without(rows, members.join(best.select(F.col("best.doc_id").alias("doc_id")), "doc_id", "left_anti"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a toxic sentence; the model learns from the labelled ones."""
-    scores = toxicity_scores(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels")))
-    return docs.join(scores.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti")
+    rows = keyed(docs)
+    scores = toxicity_scores(by_key(rows), fit_toxicity(docs, read_table(spark, data_dir, "labels")))
+    return without(rows, scores.where("score >= 0.5"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of identical texts."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """One document of each group of identical texts, the one with the largest doc_id."""
+    rows = keyed(docs)
+    copies = exact_duplicates(by_key(rows)).where("group_size > 1")
+    return one_of_each(rows, copies.select("doc_id", F.col("keep_id").alias("group")), largest=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of nearly identical texts."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """One document of each group of nearly identical texts, the one with the smallest doc_id."""
+    rows = keyed(docs)
+    groups = near_duplicates(by_key(rows))
+    return one_of_each(rows, groups.select("doc_id", F.col("component_id").alias("group")), largest=False)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a benchmark question."""
-    found = contaminated(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    rows = keyed(docs)
+    return without(rows, contaminated(by_key(rows), read_table(spark, data_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
