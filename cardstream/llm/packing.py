@@ -39,25 +39,31 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class ByteTokenizer:
     """Token ids of byte_bpe_50k.json, from the same vocabulary stored as ranks.
 
-    The ranks encode about four times as fast.  Texts that the fast encoder
-    cannot split (very long runs of one kind of character) go to the slower one.
+    The ranks encode about four times as fast, but know nothing of added tokens
+    such as an end-of-text mark.  Texts that contain one go to the slower
+    encoder, as do those that the fast one cannot split (very long runs of one
+    kind of character).
     """
 
     def __init__(self, folder: str):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.path = os.path.join(folder, "byte_bpe_50k.json")
+        self.exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        self.added = [token.content for token in self.exact.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.added):
+            return self._encode_exactly(text)
         try:
             return self.fast.encode_ordinary(text)
         except BaseException as error:  # the encoder's stack overflow is not an Exception
             if isinstance(error, (KeyboardInterrupt, SystemExit)):
                 raise
-            slow = Tokenizer.from_file(self.path)
-            slow.encode_special_tokens = True
-            return slow.encode(text, add_special_tokens=False).ids
+            return self._encode_exactly(text)
+
+    def _encode_exactly(self, text: str) -> list[int]:
+        return self.exact.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)

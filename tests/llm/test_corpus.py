@@ -137,6 +137,15 @@ def test_packing_is_gapless_and_tokens_are_the_tokenizers_own(spark):
     assert sum(at.values()) == own
 
 
+def test_added_tokens_in_a_text_are_single_tokens():
+    folder = os.environ["TOKENIZER_DIR"]
+    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("one<|endoftext|> two", "<|endoftext|>", "<|endoftext| >", "a" * 2_000_000 + "<|endoftext|>"):
+        ids = packing.byte_tokenizer(folder).encode(text)
+        assert ids == exact.encode(text, add_special_tokens=False).ids
+        assert ids.count(exact.token_to_id("<|endoftext|>")) == text.count("<|endoftext|>")
+
+
 @pytest.mark.parametrize("histogram", [{}, {3: 5}, {1: 100, 10: 3, 7: 9}, {k: k % 7 + 1 for k in range(1, 11)}])
 def test_plan_gives_every_piece_one_place(histogram):
     slots, sequences = packing.plan(histogram, 10)
