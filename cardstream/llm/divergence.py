@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardstream.llm.tables import stored
 from cardstream.session import read_table
@@ -25,60 +26,53 @@ from cardstream.session import read_table
 TERM_BYTES = bytes(b if chr(b).isalpha() else 32 for b in range(128)).lower() + bytes(range(128, 256))
 #: Stripes leave a task when it holds this many counts.
 HELD_COUNTS = 1_000_000
-#: Rows of stripes that go to Spark at once, and terms of a language that are compared in one group.
+#: Terms of a language that are compared in one group.
 BLOCK = 50_000
 #: Counts of terms by sources that are compared at once.
 COMPARED_COUNTS = 2_000_000
 
-STRIPES = "lang string, term binary, documents long, sources array<string>, counts array<long>"
+STRIPES = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()), ("count", pa.int64())])
 FINDINGS = "lang string, source string, part string, item binary, value long"
 
 
 def _stripes(batches):
-    """Stripes of one task's documents (lang, source, text).  The empty term counts each source's documents."""
-    documents: dict[str, Counter] = defaultdict(Counter)
-    by_source: dict[tuple[str, str], Counter] = defaultdict(Counter)
+    """Stripes of one task's documents (lang, source, text), as one row per count.
+
+    The source of a document frequency is null.  The empty term counts the
+    documents of each source.
+    """
+    stripes: dict[tuple[str, str | None], Counter] = defaultdict(Counter)
     held = 0
     for batch in batches:
         for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
             terms = text.translate(TERM_BYTES).split()
-            documents[lang].update({b"", *terms})
-            counts = by_source[lang, source]
-            held -= len(counts)
-            counts.update(terms)
+            for key, found in (((lang, None), set(terms)), ((lang, source), terms)):
+                counts = stripes[key]
+                held -= len(counts)
+                counts.update(found)
+                held += len(counts)
             counts[b""] += 1
-            held += len(counts)
             if held > HELD_COUNTS:
-                yield from _emptied(documents, by_source)
+                yield from _emptied(stripes)
                 held = 0
-    yield from _emptied(documents, by_source)
-
-
-def _emptied(documents: dict[str, Counter], by_source: dict[tuple[str, str], Counter]):
-    stripes: dict[tuple[str, bytes], tuple[list[str], list[int]]] = defaultdict(lambda: ([], []))
-    for (lang, source), counts in by_source.items():
-        for term, count in counts.items():
-            sources, numbers = stripes[lang, term]
-            sources.append(source)
-            numbers.append(count)
-    rows = [(lang, term, documents[lang][term], *stripe) for (lang, term), stripe in stripes.items()]
-    documents.clear()
-    by_source.clear()
-    schema = pa.schema([("lang", pa.string()), ("term", pa.binary()), ("documents", pa.int64()),
-                        ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
-    for start in range(0, len(rows), BLOCK):
-        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field
-                                          in zip(zip(*rows[start:start + BLOCK]), schema)], schema=schema)
+    yield from _emptied(stripes)
+
+
+def _emptied(stripes: dict[tuple[str, str | None], Counter]):
+    while stripes:
+        (lang, source), counts = stripes.popitem()
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(pa.scalar(lang, pa.string()), len(counts)), pa.repeat(pa.scalar(source, pa.string()), len(counts)),
+             pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
+            schema=STRIPES)
 
 
 def _merged(stripes: DataFrame) -> DataFrame:
-    """One stripe per language and term."""
-    # The documents of a stripe go with its first source, so that they are added once.
-    counts = (stripes.select("lang", "term", "documents", F.posexplode(F.arrays_zip("sources", "counts")))
-              .groupBy("lang", "term", F.col("col.sources").alias("source"))
-              .agg(F.sum("col.counts").alias("count"), F.sum(F.when(F.col("pos") == 0, F.col("documents"))).alias("docs")))
-    return counts.groupBy("lang", "term").agg(F.sum("docs").alias("documents"),
-                                              F.collect_list(F.struct("source", "count")).alias("counts"))
+    """One stripe per language and term: its documents, and its count in every source that has it."""
+    counts = stripes.groupBy("lang", "term", "source").agg(F.sum("count").alias("count"))
+    return counts.groupBy("lang", "term").agg(
+        F.coalesce(F.sum(F.when(F.col("source").isNull(), F.col("count"))), F.lit(0)).alias("documents"),
+        F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "count"))).alias("counts"))
 
 
 def proportion(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -134,7 +128,7 @@ def divergences(docs: DataFrame, min_documents: int = 10, top: int = 10) -> Data
     """
     columns = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
     texts = docs.select(*columns).withColumn("text", F.col("text").cast("binary"))
-    stripes = stored(_merged(texts.mapInArrow(_stripes, STRIPES))
+    stripes = stored(_merged(texts.mapInArrow(_stripes, from_arrow_schema(STRIPES)))
                      .where((F.col("documents") >= min_documents) | (F.length("term") == 0)), "stripes")
     kept = stripes.where(F.length("term") > 0)
     totals = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("count").alias("total"))

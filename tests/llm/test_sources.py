@@ -70,10 +70,11 @@ def test_stripes_leave_a_full_task_whole(monkeypatch):
     import pyarrow as pa
     texts = [b"a b c", b"a a d e f", b"g", b"a"]
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "source": ["s", "s", "t", "t"], "text": texts})
-    total = Counter()
-    for stripe in itertools.chain(*(b.to_pylist() for b in divergence._stripes([batch]))):
-        total[stripe["term"]] += sum(stripe["counts"])
+    total, documents = Counter(), Counter()
+    for row in itertools.chain(*(b.to_pylist() for b in divergence._stripes([batch]))):
+        (documents if row["source"] is None else total)[row["term"]] += row["count"]
     assert total == Counter(b" ".join(texts).split()) + Counter({b"": 4})
+    assert documents == Counter(itertools.chain(*(set(text.split()) for text in texts)))
 
 
 def test_divergences_of_no_documents(spark):
