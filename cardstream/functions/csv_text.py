@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Loops are possessive, so that a long field does not use up the stack.
-# A comma outside double quotes (an even number of quotes follows it).
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A comma and the field after it, in which commas between two quotes don't count.
+_NEXT_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 # A quoted section where a backslash escapes the next character; an
 # unterminated section runs to the end of the line.
 _QUOTED_BACKSLASH = r'"(?:[^"\\]++|\\.)*+(?:"|\\?$)'
@@ -40,7 +40,7 @@ def is_blank(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Standard CSV fields of a line: quoted commas stay inside, quotes are removed,
     doubled quotes become one.  An empty cell is ''."""
-    raw = F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), F.lit(1))
     return F.transform(raw, lambda f: F.when(
         f.rlike(r'^"(?:[^"]++|"")*+"$'),
         F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')).otherwise(f))
@@ -53,6 +53,11 @@ def count_fields_backslash_quotes(line: Column) -> Column:
     return (F.length(outside) - F.length(F.regexp_replace(outside, ",", "")) + 1).cast("int")
 
 
+def count_fields(line: Column) -> Column:
+    """Field count of standard CSV: commas between quotes don't count, doubled quotes stand for one."""
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD))
+
+
 def count_fields_naive(line: Column) -> Column:
     """One plus the number of commas, quoted or not."""
     return (F.length(line) - F.length(F.regexp_replace(line, ",", "")) + 1).cast("int")

@@ -15,14 +15,32 @@ FRAUD_LABEL = "Yes"
 NO_ERROR = "No"
 
 
+def money_parts(amount: str | Column = "amount") -> list[Column]:
+    """The sum of non-null amounts in a form that can be added up further: as a decimal and as a double.
+
+    The decimal is null when an amount (from 1e20 on) or the sum has no place in it.
+    """
+    a = F.col(amount) if isinstance(amount, str) else amount
+    return [_whole_sum(a.try_cast("decimal(28,8)"), a).alias("_exact"), F.sum(a).alias("_rough")]
+
+
+def _whole_sum(decimals: Column, of: Column) -> Column:
+    return F.when(F.count(decimals) == F.count(of), F.try_sum(decimals))
+
+
+def added_money() -> Column:
+    """Total of groups of ``money_parts``, rounded to cents once."""
+    exact = _whole_sum(F.col("_exact"), F.col("_rough"))
+    return F.coalesce(F.round(exact, 2).cast("double"), F.round(F.sum("_rough"), 2))
+
+
 def money_sum(amount: str | Column = "amount") -> Column:
     """Sum of non-null amounts, rounded to cents once; null when there is none.
 
-    An amount too large to be one (1e20 or more) is left out rather than
-    failing the job.
+    Groups with amounts too large for a decimal are added as doubles.
     """
-    a = F.col(amount) if isinstance(amount, str) else amount
-    return F.round(F.try_sum(a.try_cast("decimal(28,8)")), 2).cast("double")
+    exact, rough = money_parts(amount)
+    return F.coalesce(F.round(exact, 2).cast("double"), F.round(rough, 2))
 
 
 def is_fraud(col: str = "is_fraud") -> Column:

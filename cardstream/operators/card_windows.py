@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardstream.functions.measures import is_fraud, money_sum
+from cardstream.functions.measures import added_money, is_fraud, money_parts, money_sum
 from cardstream.operators.time_series import with_transaction_time
 from cardstream.session import work_root
 
@@ -104,7 +104,7 @@ def card_spend_sessions(txns: DataFrame, gap_minutes: int = 30,
     pieces = rows.groupBy("card_number", "_b", "_local_start").agg(
         F.max("transaction_time").alias("_last"),
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("amount").cast("decimal(18,2)")).alias("_cents"),
+        *money_parts("amount"),
         F.count_if(is_fraud()).alias("_fraud"),
     )
     bucket_starts = pieces.groupBy("card_number", "_b").agg(F.max("_local_start").alias("_max_start"))
@@ -117,7 +117,7 @@ def card_spend_sessions(txns: DataFrame, gap_minutes: int = 30,
     return resolved.groupBy("card_number", "session_start").agg(
         F.max("_last").alias("last_txn"),
         F.sum("_n").alias("txn_count"),
-        F.sum("_cents").cast("double").alias("total_amount"),
+        added_money().alias("total_amount"),
         F.sum("_fraud").alias("fraud_count"),
     )
 

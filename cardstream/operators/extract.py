@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.functions.csv_text import (count_fields_backslash_quotes, count_fields_naive,
+from cardstream.functions.csv_text import (count_fields, count_fields_backslash_quotes, count_fields_naive,
                                            is_blank, trim_space)
 
 log = logging.getLogger(__name__)
@@ -33,13 +33,14 @@ def committed_parts(sink_log: DataFrame) -> DataFrame:
             .groupBy("file_name").agg(F.min("batch_id").alias("batch_id")))
 
 
-def _counter(naive: bool):
-    return count_fields_naive if naive else count_fields_backslash_quotes
+def _counter(naive: bool, standard: bool):
+    return count_fields if standard else count_fields_naive if naive else count_fields_backslash_quotes
 
 
-def _committed_lines(part_lines: DataFrame, sink_log: DataFrame) -> DataFrame:
+def _committed_lines(part_lines: DataFrame, sink_log: DataFrame, standard: bool) -> DataFrame:
+    text = F.col("line_text")
     return part_lines.join(committed_parts(sink_log), "file_name", "inner").withColumn(
-        "_trimmed", trim_space(F.col("line_text")))
+        "_trimmed", text if standard else trim_space(text))
 
 
 def _header(lines: DataFrame) -> Column:
@@ -49,10 +50,16 @@ def _header(lines: DataFrame) -> Column:
     return first.select("h").scalar()
 
 
-def classified_lines(part_lines: DataFrame, sink_log: DataFrame, *, naive: bool = False) -> DataFrame:
-    """Every line of a committed part with its role: header, blank, kept or rejected."""
-    lines = _committed_lines(part_lines, sink_log)
-    count = _counter(naive)
+def classified_lines(part_lines: DataFrame, sink_log: DataFrame, *, naive: bool = False,
+                     standard: bool = False) -> DataFrame:
+    """Every line of a committed part with its role: header, blank, kept or rejected.
+
+    ``standard`` is for parts in standard CSV, as our own feed writes them: a
+    quote inside is doubled, a backslash is text, and outer spaces belong to
+    the fields.
+    """
+    lines = _committed_lines(part_lines, sink_log, standard)
+    count = _counter(naive, standard)
     header_fields = count(_header(lines))
     n = count(F.col("_trimmed"))
     role = (F.when(F.col("line_no") == 1, F.lit("header"))
@@ -95,8 +102,45 @@ def extract_report(part_lines: DataFrame, sink_log: DataFrame, *, naive: bool =
                                                           "rejected_rows")])
 
 
+def refresh_extract(spark: SparkSession, part_lines: DataFrame, sink_log: DataFrame, target: str, *,
+                    standard: bool = False) -> bool:
+    """Bring the extract file ``target`` up to date with the committed parts of a feed.
+
+    The file is written elsewhere and takes its lasting name when it is
+    complete, so a reader finds either the old extract or the new one.  False,
+    and no change, when the feed has no rows.  Fails if ``target`` is a file of
+    another kind.
+    """
+    version = write_extract(spark, part_lines, sink_log, f"{target.rpartition('/')[0]}/versions", standard=standard)
+    if version is None:
+        return False
+    publish_file(spark, f"{version}/data", target)
+    return True
+
+
+def publish_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Give the one text file in ``folder`` the name ``target``, in one step.
+
+    A file of that name is replaced if it begins with the same line.
+    """
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs = Path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = fs.globStatus(Path(f"{folder}/part-*"))[0].getPath()
+    if fs.exists(Path(target)):
+        old, new = (spark.read.text(str(p)).first() for p in (target, finished.toString()))
+        if old != new:
+            raise FileExistsError(f"{target} is not an extract with the columns of the new one")
+    rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(finished, fs.makeQualified(Path(target)), options)
+
+
 def write_extract(spark: SparkSession, part_lines: DataFrame, sink_log: DataFrame, out_dir: str, *,
-                  naive: bool = False, single_file: bool = True) -> str | None:
+                  naive: bool = False, standard: bool = False, single_file: bool = True) -> str | None:
     """Write a new extract version as CSV text: the header once, then the kept lines.
 
     Each run writes a new folder ``<out_dir>/extract-<UTC time>-<id>`` and never
@@ -107,12 +151,12 @@ def write_extract(spark: SparkSession, part_lines: DataFrame, sink_log: DataFram
     otherwise every task writes its own part.  Rejected lines are written
     beside the extract as a log.  Returns the new folder, or None.
     """
-    classified = classified_lines(part_lines, sink_log, naive=naive)
+    classified = classified_lines(part_lines, sink_log, naive=naive, standard=standard)
     kept = classified.where(F.col("role") == "kept")
     if kept.isEmpty():
         log.info("no valid rows in committed parts; previous extract left in place")
         return None
-    header = _header(_committed_lines(part_lines, sink_log))
+    header = _header(_committed_lines(part_lines, sink_log, standard))
     head = spark.range(1).select(F.lit(-1).cast("long").alias("batch_id"), F.lit("").alias("file_name"),
                                  F.lit(0).alias("line_no"), header.alias("line_text"))
     body = kept.select("batch_id", "file_name", "line_no", "line_text")

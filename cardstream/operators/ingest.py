@@ -14,11 +14,14 @@ otherwise runs a shuffle join that splits a skewed (very large) file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardstream.functions.csv_text import (is_blank, split_fields, strip_bom,
                                            strip_line_end)
+from cardstream.operators.running_totals import running_totals
 from cardstream.schema import (CSV_COLUMN_FOR_FIELD, FIELD_NAMES, INTEGER_FIELDS, MESSAGE_SCHEMA)
 
 SOURCE_NAME = "csv_producer"
@@ -26,6 +29,8 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_LOCAL = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 TOPIC_PARTITIONS = 12
+#: Files that an error about missing columns names.
+NAMED_FILES = 5
 
 
 class MissingHeaderError(ValueError):
@@ -44,9 +49,11 @@ def check_headers(headers: DataFrame) -> None:
     missing = F.filter(F.array(*[F.lit(n) for n in CSV_COLUMN_FOR_FIELD.values()]),
                        lambda n: ~F.array_contains(F.col("header"), n))
     bad = (headers.select("file_name", missing.alias("missing"))
-           .where(F.size("missing") > 0).limit(5).collect())
+           .where(F.size("missing") > 0).limit(NAMED_FILES + 1).collect())
     if bad:
-        detail = "; ".join(f"{r.file_name}: {', '.join(r.missing)}" for r in bad)
+        detail = "; ".join(f"{r.file_name}: {', '.join(r.missing)}" for r in bad[:NAMED_FILES])
+        if len(bad) > NAMED_FILES:
+            detail += "; and more files"
         raise MissingHeaderError(f"raw CSV files lack required columns: {detail}")
 
 
@@ -134,24 +141,56 @@ def encode_messages(records: DataFrame, partitions: int = TOPIC_PARTITIONS) -> D
                           part.alias("log_partition"))
 
 
-def publish_to_folder(messages: DataFrame, topic_path: str) -> None:
+def publish_to_folder(messages: DataFrame, topic_path: str, name: str | None = None) -> None:
     """Append encoded messages to a topic folder in the topic file layout.
 
-    Offsets go on from the highest one in the topic, so no two messages of a
-    partition share one.  One publisher may write at a time.
+    Each publish has a name, and one that is repeated after a failure sends
+    nothing twice.  Its messages first go, with their offsets, to a folder that
+    readers of the topic do not see; from there each file is moved into the
+    topic, and the empty folder stays as a record.  What an earlier publish left
+    behind is moved first.
+
+    Offsets go on from the highest one of each partition without gaps, in the
+    order of ``line_id`` where the messages have one.  One publisher may write
+    at a time.
     """
     spark = messages.sparkSession
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(topic_path)
-    last = None
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        last = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path).agg(F.max("log_offset")).first()[0]
-    messages.select(
-        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("log_offset"),
+    outbox = f"{topic_path}/_outbox"
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = Path(topic_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def deliver() -> None:
+        for complete in fs.globStatus(Path(f"{outbox}/*/_SUCCESS")) or []:
+            folder = complete.getPath().getParent()
+            for part in fs.globStatus(Path(f"{folder}/part-*")):
+                fs.rename(part.getPath(), Path(f"{topic_path}/{part.getPath().getName()}"))
+
+    deliver()
+    name = name or uuid.uuid4().hex
+    if fs.globStatus(Path(f"{outbox}/{name}@*/_SUCCESS")):
+        return
+    last = {}
+    if fs.globStatus(Path(f"{topic_path}/*.parquet")):
+        topic = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path)
+        last = dict(topic.groupBy("log_partition").agg(F.max("log_offset")).collect())
+    order = F.col("line_id") if "line_id" in messages.columns else F.xxhash64("msg_key", "msg_value")
+    numbered = running_totals(messages.withColumn("_order", order), ["log_partition", "_order"], {"_place": F.lit(1)})
+    # Places count all messages; each partition starts where the ones before it end.
+    first, before = [], 0
+    for partition, count in sorted(numbered.groupBy("log_partition").count().collect()):
+        first += [F.lit(partition), F.lit(last.get(partition, -1) - before)]
+        before += count
+    if not first:
+        return
+    # An attempt that dies leaves a folder of its own without _SUCCESS, which is never delivered.
+    numbered.select(
+        (F.col("_place") + F.create_map(*first)[F.col("log_partition")]).cast("long").alias("log_offset"),
         F.col("log_partition"),
         F.encode(F.col("msg_key"), "UTF-8").alias("msg_key"),
         F.encode(F.col("msg_value"), "UTF-8").alias("msg_value"),
         F.current_timestamp().alias("broker_ts"),
-    ).write.mode("append").parquet(topic_path)
+    ).write.parquet(f"{outbox}/{name}@{uuid.uuid4().hex}")
+    deliver()
 
 
 def to_kafka_rows(messages: DataFrame) -> DataFrame:

@@ -7,8 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardstream.operators import analyses, extract, ingest, upsert
-from cardstream.plans.batch import transactions
-from cardstream.session import new_run_dir, read_table
+from cardstream.plans.batch import MESSAGES, transactions
+from cardstream.session import new_run_dir, read_table, work_root
+from cardstream.sources.files import read_sink_folder
+from cardstream.sources.topic import stream_messages
+from cardstream.streaming import feed
+from cardstream.streaming.medallion import catch_up
 
 RAW_LINES = "txn_csv_lines"
 PART_LINES = "feed_part_lines"
@@ -41,14 +45,22 @@ def csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages
 
 
+def extract_file(spark: SparkSession, name: str) -> str:
+    """Where BI tools find an extract; the path never changes."""
+    return f"{work_root(spark)}/cardstream/bi/{name}"
+
+
 def _parts(spark, data_dir):
     return read_table(spark, data_dir, PART_LINES), read_table(spark, data_dir, SINK_LOG)
 
 
 def bi_extract_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a new extract version and return the rows it holds."""
+    """Replace the extract file of the feed parts and return the rows it holds.
+
+    Without any valid row the file stays as it is.
+    """
     lines, log = _parts(spark, data_dir)
-    extract.write_extract(spark, lines, log, new_run_dir(spark, "bi_extract"))
+    extract.refresh_extract(spark, lines, log, extract_file(spark, "feed_parts.csv"))
     return extract.extract_rows(lines, log)
 
 
@@ -67,6 +79,39 @@ def bi_extract_naive_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_rows(lines, log, naive=True)
 
 
+def _publish_records(spark: SparkSession, data_dir: str, topic: str) -> None:
+    """Send the accepted records of the raw CSV files to a topic; rejected lines go beside it, with their reason."""
+    lines = read_table(spark, data_dir, RAW_LINES)
+    ingest.rejects(lines).write.parquet(f"{topic}_rejects")
+    ingest.publish_to_folder(ingest.encode_messages(ingest.ingest(lines)), topic, name=RAW_LINES)
+
+
+def csv_to_bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw CSV files through topic and feed to the extract file that BI tools open.
+
+    The file has the same name every time.  A run without any accepted record leaves it as it is.
+    """
+    run = new_run_dir(spark, "csv_to_bi_extract")
+    _publish_records(spark, data_dir, f"{run}/topic")
+    feed.run_feed(spark, stream_messages(spark, f"{run}/topic"), f"{run}/parts", f"{run}/checkpoint", console=False)
+    target = extract_file(spark, "transactions.csv")
+    extract.refresh_extract(spark, *read_sink_folder(spark, f"{run}/parts"), target, standard=True)
+    return feed.read_extract(spark, target)
+
+
+def csv_backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish further CSV files to a topic in use and bring bronze and the six gold tables up to date.
+
+    Returns the gold table of users.  Users without new messages keep their rows.
+    """
+    run = new_run_dir(spark, "csv_backfill")
+    topic = f"{run}/topic"
+    read_table(spark, data_dir, MESSAGES).write.parquet(topic)
+    catch_up(spark, topic, f"{run}/lake")
+    _publish_records(spark, data_dir, topic)
+    return catch_up(spark, topic, f"{run}/lake").gold_table(spark, "user_behavior")
+
+
 def gold_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh merchant totals into the existing merchant gold table.
 

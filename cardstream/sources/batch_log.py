@@ -5,8 +5,8 @@ complete is skipped when it is replayed, and an attempt that died leaves a
 folder without ``_SUCCESS`` that readers ignore.  Nothing is overwritten.
 
 For a table of rows with keys, ``latest`` gives the newest row of each key, so
-a batch need only hold the keys that it changes.  ``compact`` writes that
-state as a new base, from which later reads start.
+a batch need only hold the keys that it changes.  Tables that take many batches
+belong in a format with a MERGE statement, which also cleans up after itself.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ BATCH_ID = "batch_id"
 
 
 class BatchLog:
-    """Batches ``batch-<id>-<attempt>`` and bases ``base-<id>-<attempt>`` under one folder."""
+    """Batches ``batch-<id>-<attempt>`` under one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -30,17 +30,17 @@ class BatchLog:
         self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _complete(self, kind: str, batch: str = "*") -> dict[int, str]:
+    def _complete(self, batch: str = "*") -> dict[int, str]:
         """Complete folders by batch number."""
-        found = self._fs.globStatus(self._Path(f"{self.path}/{kind}-{batch}-*/_SUCCESS")) or []
+        found = self._fs.globStatus(self._Path(f"{self.path}/batch-{batch}-*/_SUCCESS")) or []
         folders = [status.getPath().getParent() for status in found]
         return {int(f.getName().split("-")[1]): f.toString() for f in folders}
 
     def has(self, batch_id: int) -> bool:
-        return bool(self._complete("batch", str(batch_id)))
+        return bool(self._complete(str(batch_id)))
 
     def batch_ids(self) -> list[int]:
-        return sorted(self._complete("batch"))
+        return sorted(self._complete())
 
     def append(self, batch_id: int, rows: DataFrame) -> bool:
         """Write one batch; False if it was there already."""
@@ -51,11 +51,8 @@ class BatchLog:
         return True
 
     def read(self) -> DataFrame | None:
-        """Every row since the newest base, with its batch_id; None before the first batch."""
-        bases = self._complete("base")
-        base = max(bases, default=None)
-        folders = [f for n, f in self._complete("batch").items() if base is None or n > base]
-        folders += [bases[base]] if bases else []
+        """Every row with its batch_id; None before the first batch."""
+        folders = self._complete().values()
         return self.spark.read.parquet(*folders) if folders else None
 
     def latest(self, keys: Sequence[str]) -> DataFrame | None:
@@ -66,11 +63,3 @@ class BatchLog:
         newest = W.partitionBy(*keys)
         return (rows.withColumn("_newest", F.max(BATCH_ID).over(newest))
                 .where(F.col(BATCH_ID) == F.col("_newest")).drop("_newest", BATCH_ID))
-
-    def compact(self, keys: Sequence[str]) -> None:
-        """Write the newest rows as a base, so that reads no longer open the batches before it."""
-        batches = self._complete("batch")
-        if batches and max(batches) not in self._complete("base"):
-            last = max(batches)
-            self.latest(keys).withColumn(BATCH_ID, F.lit(last).cast("long")).write.parquet(
-                f"{self.path}/base-{last}-{uuid.uuid4().hex}")

@@ -88,18 +88,23 @@ def is_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & is_json(text)
 
 
+#: A number outside of strings, after what lies between it and the number before.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def _string_field(text: Column, parsed: Column, name: str) -> Column:
     """A field that holds a JSON string, or a number as written; other types are null.
 
     The parser returns any type as text, so a value that may come from
-    another type is looked at again; few are.
+    another type is looked at again; few are.  It also writes numbers its own
+    way (1e3 as 1000.0), so those are put in quotes and parsed again.
     """
     value = parsed[name]
     kind = F.schema_of_variant(F.from_json(text, f"{name} variant", STRICT_JSON)[name])
-    number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    number = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), f"{name} string", STRICT_JSON)[name]
     return (F.when(value.isNull() | ~value.rlike(r"^([\[{]|true$|false$|-?[0-9]+(\.|E))"), value)
             .when(kind == "STRING", value)
-            .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.nullif(number, F.lit("")), value)))
+            .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), number))
 
 
 def _clean_amount(amount: Column) -> Column:

@@ -17,9 +17,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardstream.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA
+from cardstream.sources.files import read_records
 from cardstream.sources.topic import bronze_rows
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -95,5 +97,14 @@ def run_feed(spark: SparkSession, messages: DataFrame, sink_path: str, checkpoin
 
 
 def read_parts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Committed parts of the sink read back with their header (honours the commit log)."""
-    return spark.read.schema(ENRICHED_SCHEMA).options(**CSV_READ_OPTIONS).csv(sink_path)
+    """Committed parts of the sink read back with their header (honours the commit log).
+
+    Text may hold line breaks, so each part, which one task wrote, is read by one task.
+    """
+    return spark.read.schema(ENRICHED_SCHEMA).options(**CSV_READ_OPTIONS, multiLine="true").csv(sink_path)
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """An extract file of any size read back in the columns of the feed."""
+    row = F.from_csv("line_text", ENRICHED_SCHEMA.toDDL(), CSV_READ_OPTIONS)
+    return read_records(spark, path).where(F.col("line_no") > 1).select(F.inline(F.array(row)))

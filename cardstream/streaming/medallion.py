@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardstream.operators.analyses import ANALYSES
 from cardstream.operators.upsert import GoldStore
+from cardstream.sources.topic import stream_messages
 from cardstream.streaming import bronze, gold
 
 POLL_SECONDS = 2
@@ -102,3 +103,10 @@ def await_medallion(spark: SparkSession, run: Medallion) -> None:
     for q in run.queries:
         if q.exception() is not None:
             raise q.exception()
+
+
+def catch_up(spark: SparkSession, topic_path: str, root: str) -> Medallion:
+    """Take what is new in a topic folder into bronze and all gold tables under ``root``, and stop."""
+    run = start_medallion(spark, stream_messages(spark, topic_path), root)
+    await_medallion(spark, run)
+    return run
