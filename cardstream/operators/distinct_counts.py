@@ -9,7 +9,7 @@ streaming state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardstream.functions.measures import is_fraud
@@ -58,17 +58,21 @@ def user_reach(txns: DataFrame) -> DataFrame:
 HLL_LG_K = 14
 
 
+def user_sketch(lg_k: int = HLL_LG_K) -> Column:
+    """A mergeable sketch of the distinct non-null users of a group."""
+    # The sketch skips empty strings; a fixed prefix keeps '' countable and
+    # values distinct.  Nulls stay null and are not counted.
+    return F.hll_sketch_agg(F.concat(F.lit("u:"), F.col("user_id")), lg_k)
+
+
 def approx_unique_users_by_city(txns: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct users per (merchant_city, merchant_state).
 
     An HLL sketch per group: fixed-size, mergeable state that works as
     streaming state and across partial aggregates.
     """
-    # The sketch skips empty strings; a fixed prefix keeps '' countable and
-    # values distinct.  Nulls stay null and are not counted.
-    user = F.concat(F.lit("u:"), F.col("user_id"))
     return txns.groupBy("merchant_city", "merchant_state").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_k)).alias("unique_users_estimate"))
+        F.hll_sketch_estimate(user_sketch(lg_k)).alias("unique_users_estimate"))
 
 
 # percentile_approx accuracy: rank error at most n / accuracy.

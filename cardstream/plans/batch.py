@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardstream.operators import (analyses, card_windows, distinct_counts, rankings,
-                                  summaries, time_series, topic_health)
-from cardstream.session import table_path
+from cardstream.operators import (analyses, card_windows, distinct_counts, fraud_review, gold_audit,
+                                  rankings, summaries, time_series, topic_health)
+from cardstream.session import read_table, table_path
 from cardstream.sources import topic
 
 MESSAGES = "card_messages"
+CITIES = "city_locations"
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,3 +269,27 @@ def card_idle_reactivation(spark, data_dir):
 
 def merchant_weekly_fraud_trend(spark, data_dir):
     return time_series.merchant_weekly_fraud_trend(transactions(spark, data_dir))
+
+
+# Fraud review and audit --------------------------------------------------------
+
+def fraud_amount_threshold_curve(spark, data_dir):
+    """What an alert limit at each amount would catch and raise."""
+    return fraud_review.amount_threshold_curve(transactions(spark, data_dir))
+
+
+def user_city_spread_velocity(spark, data_dir):
+    """Purchases of users who were far away less than an hour before."""
+    return fraud_review.far_apart_purchases(decoded(spark, data_dir), read_table(spark, data_dir, CITIES))
+
+
+def common_purchase_points(spark, data_dir):
+    """Merchants where many cards were used before their first fraud."""
+    return fraud_review.common_purchase_points(decoded(spark, data_dir))
+
+
+def gold_merchant_audit(spark, data_dir):
+    """Keys of the merchant gold table that are duplicated, missing, unknown or stale."""
+    return gold_audit.audit_gold(read_table(spark, data_dir, "gold_merchant_prior"),
+                                 analysis(spark, data_dir, "merchant_performance"),
+                                 analyses.MERCHANT_PERFORMANCE.keys)

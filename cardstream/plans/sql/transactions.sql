@@ -53,9 +53,9 @@ txns AS (
 timed AS (
   SELECT *,
          make_timestamp(year, month, day,
-                        CAST(regexp_extract(time, '^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$', 1) AS INTEGER),
-                        CAST(regexp_extract(time, '^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$', 2) AS INTEGER),
-                        CAST(regexp_extract(time, '^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$', 3) AS INTEGER)
+                        TRY_CAST(regexp_extract(time, '^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$', 1) AS INTEGER),
+                        TRY_CAST(regexp_extract(time, '^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$', 2) AS INTEGER),
+                        TRY_CAST(regexp_extract(time, '^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$', 3) AS INTEGER)
          ) AS transaction_time
   FROM txns
   WHERE real_date IS NOT NULL

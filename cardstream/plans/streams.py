@@ -17,7 +17,7 @@ from cardstream.operators.analyses import ANALYSES
 from cardstream.session import new_run_dir, read_table, table_path
 from cardstream.sources.batch_log import BatchLog
 from cardstream.sources.topic import stream_messages
-from cardstream.streaming import alerts, bronze, feed, gold, medallion
+from cardstream.streaming import active_users, alerts, bronze, feed, gold, medallion
 
 MESSAGES = "card_messages"
 #: Rows of each micro-batch that the console preview prints.
@@ -160,3 +160,11 @@ def watermarked_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts.start_hourly_totals(topic_stream(spark, data_dir), f"{run}/totals",
                                f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/totals")
+
+
+def city_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and trailing 28-day active users per city, from sketches that bronze's stream leaves."""
+    run = new_run_dir(spark, "city_active_users")
+    bronze.run_bronze(topic_stream(spark, data_dir), f"{run}/bronze", f"{run}/bronze_checkpoint")
+    active_users.run_active_users(spark, f"{run}/bronze", f"{run}/gold", f"{run}/gold_checkpoint")
+    return active_users.active_users(spark, f"{run}/gold")

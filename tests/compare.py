@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["card_messages", "txn_csv_lines", "feed_part_lines", "feed_sink_log",
-          "gold_merchant_prior", "stream_checkpoint"]
+          "gold_merchant_prior", "stream_checkpoint", "city_locations"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
