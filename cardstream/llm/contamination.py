@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.llm.tables import id_texts, stored
+from cardstream.llm.tables import among, id_texts, stored
 from cardstream.session import read_table
 
 #: Longer windows than this are not needed to tell texts apart.
@@ -102,7 +102,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = LEAST_PER
     hits = stored(_hits(texts, windows), "benchmark_hits")
     by_document = hits.groupBy("doc_id").agg(F.collect_list(F.struct("item", "size", "start")).alias("hits"))
     # Only the words under an item go on from here, not the whole document once for each hit.
-    places = (texts.join(by_document, "doc_id").select("doc_id", "hits", marked_words(F.col("text")).alias("words"))
+    places = (among(texts, hits).join(by_document, "doc_id").select("doc_id", "hits", marked_words(F.col("text")).alias("words"))
               .select("doc_id", "hits", _array("words").alias("raw"), _array(template(F.col("words"))).alias("form"))
               .select("doc_id", "raw", "form", F.explode("hits").alias("hit"))
               .select("doc_id", "hit.item", "hit.start", F.expr("greatest(hit.start, 0)").alias("first"),
