@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstream.llm.components import components
-from cardstream.llm.tables import id_texts, stored
+from cardstream.llm.tables import among, id_texts, stored
 from cardstream.llm.words import find_words, mix, sequence_hashes, slices
 from cardstream.session import read_table
 
@@ -224,7 +224,7 @@ def similar_components(texts: DataFrame, classes: DataFrame, words: int, percent
                         F.expr(f"slice(all.token, 1, size(all) - {matches - 1})").alias("tokens")))
     ordered = prefixes.repartitionByRange("common", "doc_id").sortWithinPartitions("common", "doc_id")
     blocks = stored(_blocks(ordered, block_documents), "blocks")
-    sets = stored(texts.join(blocks.select("doc_id"), "doc_id", "left_semi")
+    sets = stored(among(texts, blocks).join(blocks.select("doc_id"), "doc_id", "left_semi")
                   .mapInArrow(_sets(words), "doc_id long, shingles array<long>"), "shingles")
 
     def compared(members: DataFrame) -> DataFrame:
