@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardstream.llm.tables import discard, stored
+from cardstream.llm.tables import among, discard, stored, without
 from cardstream.llm.words import Texts, find_words, mix, prefix_hashes, slices
 
 #: Segment text that one index covers at most, unless a single anchor has more.
@@ -69,25 +69,24 @@ class Runs(NamedTuple):
     segment: np.ndarray
 
 
-def symbols(texts: Texts, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each symbol, and the number of the first symbol of each text."""
+def symbols(texts: Texts, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start byte, end byte and hash of each symbol, and the number of the first symbol of each text."""
     if unit.words:
         words = find_words(texts)
-        return words.start, words.end, np.searchsorted(words.text, np.arange(len(texts.bounds)))
+        return words.start, words.end, words.hash, np.searchsorted(words.text, np.arange(len(texts.bounds)))
     places = np.arange(len(texts.data) + 1)
-    return places[:-1], places[1:], texts.bounds
+    return places[:-1], places[1:], mix(np.arange(1, 257, dtype=np.uint64))[texts.data], texts.bounds
 
 
 def window_runs(texts: Texts, unit: Unit) -> Runs:
-    start, end, firsts = symbols(texts, unit)
-    sums, inverse = prefix_hashes(texts.data)
+    start, end, hashes, firsts = symbols(texts, unit)
+    sums, inverse = prefix_hashes(hashes)
     windows = len(start) - unit.length + 1
     found = [np.zeros((4, 0), np.int64)]
     for low in range(0, max(0, windows), _CHUNK):
         count = min(_CHUNK, windows - low)
         grams = np.arange(low, low + count + unit.length - unit.gram)
-        begin = start[grams]
-        hashes = (sums[end[grams + unit.gram - 1]] - sums[begin]) * inverse[begin]
+        hashes = (sums[grams + unit.gram] - sums[grams]) * inverse[grams]
         # The smallest hash in each window, the leftmost among equals: the place fills the low bits.
         least = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
         width, span = 1, unit.length - unit.gram + 1
@@ -107,9 +106,9 @@ def window_runs(texts: Texts, unit: Unit) -> Runs:
         found.append(np.stack([window[new], window[last], place[new], text[new]]))
     first, last, at, text = np.concatenate(found, axis=1)
     begin, stop = start[first], end[last + unit.length - 1] if len(last) else last
-    anchor = mix((sums[end[at + unit.gram - 1]] - sums[start[at]]) * inverse[start[at]]) if len(at) else at.view(np.uint64)
+    anchor = mix((sums[at + unit.gram] - sums[at]) * inverse[at])
     return Runs(first - firsts[text], last - firsts[text], at - firsts[text], anchor, text, begin, stop,
-                mix((sums[stop] - sums[begin]) * inverse[begin]))
+                mix((sums[last + unit.length] - sums[first]) * inverse[first]))
 
 
 def _owners(firsts: np.ndarray, low: int, count: int) -> np.ndarray:
@@ -257,11 +256,12 @@ def repeated_windows(bodies: DataFrame, unit: Unit, index: Index) -> tuple[DataF
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = stored(digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct(), "copies")
 
-    texts = bodies.select("doc_id", "body")
+    # What a copy holds stands in its original as well.
+    bodies = bodies.select("doc_id", "body")
+    texts = without(bodies, copies)
     shared = (texts.mapInArrow(_anchors(unit, buckets), "bucket long, ids binary, anchors binary")
               .groupBy("bucket").applyInArrow(_shared, "doc_id long, anchors array<long>")
-              .groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
-              .join(copies, "doc_id", "left_anti"))
+              .groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
     candidates = stored(texts.join(shared, "doc_id"), "repeat_candidates")
     segments = stored(candidates.mapInArrow(_segments(unit, buckets), SEGMENT), "segments")
     discard(candidates)
@@ -283,7 +283,7 @@ def repeated_windows(bodies: DataFrame, unit: Unit, index: Index) -> tuple[DataF
                      .agg(F.collect_set(F.struct("place", "mask")).alias("repeats")), "repeats")
     discard(segments)
     discard(found)
-    return copies, texts.join(repeats, "doc_id")
+    return copies, among(bodies, repeats).join(repeats, "doc_id")
 
 
 def covered(count: int, repeats: list, length: int) -> np.ndarray:

@@ -80,16 +80,33 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums S and inverse powers R so that (S[e] - S[s]) * R[s] hashes data[s:e] wherever it stands."""
-    size = 1 << max(21, int(len(data) + 1).bit_length())
+def prefix_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums S and inverse powers R so that (S[e] - S[s]) * R[s] hashes the symbols s to e wherever they stand.
+
+    Only for short runs: long ones of two symbols can be built to have equal sums.
+    """
+    size = 1 << max(21, int(len(hashes) + 1).bit_length())
     power, inverse = _powers(size)
-    letters = mix(np.arange(1, 257, dtype=np.uint64))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(letters[data] * power[:len(data)], out=sums[1:])
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[:len(hashes)], out=sums[1:])
     return sums, inverse
 
 
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty run data[start:end], from its bytes in groups of eight and their places in the run."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    groups = (end - start + 7) // 8
+    first = np.cumsum(groups) - groups
+    group = np.arange(groups.sum()) - np.repeat(first, groups)
+    at = np.repeat(start, groups) + 8 * group
+    unused = np.maximum(8 - (np.repeat(end, groups) - at), 0).astype(np.uint64)
+    values = eight[at] << (unused * np.uint64(8))
+    keys = mix(np.arange(1, int(groups.max(initial=0)) + 1, dtype=np.uint64))
+    sums = np.add.reduceat(mix(mix(values) ^ keys[group]), first) if len(start) else np.zeros(0, np.uint64)
+    return mix(sums + (end - start).astype(np.uint64))
+
+
 def find_words(texts: Texts, lower: bool = False) -> Words:
     """All words of the texts; with lower=True, A-Z hash like a-z."""
     data, bounds = texts
@@ -108,9 +125,7 @@ def find_words(texts: Texts, lower: bool = False) -> Words:
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums, inverse = prefix_hashes(data)
-    return Words(start, end, np.searchsorted(bounds, start, "right") - 1,
-                 mix((sums[end] - sums[start]) * inverse[start]))
+    return Words(start, end, np.searchsorted(bounds, start, "right") - 1, run_hashes(data, start, end))
 
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
