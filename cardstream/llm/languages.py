@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cardstream.llm.tables import fold, id_texts
+from cardstream.llm.tables import fold, id_texts, stored
 from cardstream.session import read_table
 
 #: Training text per language: documents looked at, and characters used.
 TRAINING_DOCUMENTS = 60
-TRAINING_CHARACTERS = 25_000
+TRAINING_CHARACTERS = 40_000
 #: Characters with a symbol of their own; rarer ones share one.
 ALPHABET = 60
 #: Texts are parsed in blocks of this many characters; each block begins a phrase.
@@ -85,8 +85,10 @@ def parsing_table(symbols: list[int], width: int) -> np.ndarray:
 
 
 def letters_only(text: str | None) -> str:
-    """Lower-case letters with one space for anything between them."""
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """Lower-case letters with one space for anything between them; nothing if there is no letter."""
+    words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    # Word characters that are no letters, such as fractions, count only beside letters.
+    return words if any(map(str.isalpha, words)) else ""
 
 
 def train(samples: dict[str, str]) -> LanguageModel:
@@ -143,7 +145,8 @@ def fit_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
     chosen = (known.select("doc_id", "lang").distinct()
               .withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
               .where(F.col("place") <= documents).select("doc_id", "lang", "place"))
-    rows = id_texts(known).join(chosen, "doc_id").select("lang", "place", "text").toPandas().sort_values("place")
+    # Stored, the choice is known to be small, and the texts stay where they are.
+    rows = id_texts(known).join(stored(chosen, "language_samples"), "doc_id").select("lang", "place", "text").toPandas().sort_values("place")
     samples = {lang: " ".join(map(letters_only, texts))[:characters] for lang, texts in rows.groupby("lang")["text"]}
     return train({lang: text for lang, text in samples.items() if text.strip()})
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.llm.tables import fold, id_texts
+from cardstream.llm.tables import fold, id_texts, stored
 from cardstream.session import read_table
 
 #: Labelled documents that training reads at most; more change the weights little.
@@ -119,7 +119,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUM
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null")
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
               .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    rows = id_texts(docs).join(chosen, "doc_id").select("text", "toxic").toPandas()
+    # Stored, the choice is known to be small, and the texts stay where they are.
+    rows = id_texts(docs).join(stored(chosen, "toxicity_labels"), "doc_id").select("text", "toxic").toPandas()
     return train(rows["text"].tolist(), rows["toxic"].tolist())
 
 

@@ -37,9 +37,9 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
 def test_languages_by_cross_parsing(spark):
     model = languages.train({"en": "the cat and the dog are in the house with the other animals " * 5,
                              "de": "die katze und der hund sind mit den anderen tieren in dem haus " * 5})
-    texts = ["the dog with the cat", "der hund und die katze", None, "", "123 ...", "the house " * 2000]
+    texts = ["the dog with the cat", "der hund und die katze", None, "", "123 ...", "the house " * 2000, "½ ²", "Ⅷ ①"]
     rows = languages.identify_languages(table(spark, texts), model).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in rows] == ["en", "de", "und", "und", "und", "en"]
+    assert [r.lang_pred for r in rows] == ["en", "de", "und", "und", "und", "en", "und", "und"]
     assert all(0 <= r.score <= 1 for r in rows)
 
 

@@ -6,12 +6,16 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardstream.llm.exact_duplicates import CuckooFilter, exact_duplicates, text_digests, update_index
 from cardstream.llm.near_duplicates import near_duplicates
 from cardstream.llm.repeated_bytes import without_repeated_bytes
 from cardstream.llm.repeated_words import without_repeated_words
+from cardstream.llm.tables import among, without
+from cardstream.llm.words import find_words, run_hashes, slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, body string, token int"
@@ -118,3 +122,34 @@ def test_cuckoo_filter_never_forgets_a_live_digest():
 @pytest.mark.parametrize("operator", [without_repeated_bytes, without_repeated_words, near_duplicates, exact_duplicates])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_words_with_regular_patterns_differ(spark):
+    """Two words of 1,024 letters, made up so that sums with any multiplier modulo 2**64 are equal."""
+    one = "".join("ab"[bin(k).count("1") % 2] for k in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    hashes = find_words(next(slices([pa.RecordBatch.from_pydict({"text": [f"{one} {other} {one}x", one]})]))[1]).hash
+    assert len(set(hashes.tolist())) == 3 and hashes[0] == hashes[3]
+    words = " ".join(f"w{k}" for k in range(12))
+    docs = spark.createDataFrame([(1, f"{one} {words}"), (2, f"{other} {words}")], "doc_id long, text string")
+    assert without_repeated_words(docs).collect() == []
+    pairs = spark.createDataFrame([(1, f"{one} {other}"), (2, f"{other} {one}")], "doc_id long, text string")
+    assert all(r.kept for r in near_duplicates(pairs).collect())
+
+
+def test_hashes_of_runs_depend_on_their_bytes_only():
+    data = np.frombuffer(b"abcdefgh-abcdefgh\0-abcdefghi-a-abcdefgh", np.uint8)
+    start = np.array([0, 9, 19, 29, 31])
+    end = np.array([8, 18, 28, 30, 39])
+    hashes = run_hashes(data, start, end)
+    assert hashes[0] == hashes[4] and len(set(hashes.tolist())) == 4
+
+
+def test_rows_are_found_and_left_out_by_id(spark):
+    rows = spark.createDataFrame([(k if k else None, str(k)) for k in range(5000)], "doc_id long, text string")
+    ids = spark.createDataFrame([(k,) for k in range(0, 6000, 7)], "doc_id long")
+    inside = {k for k in range(7, 5000, 7)}
+    found = {r.doc_id for r in among(rows, ids).collect()}
+    assert inside <= found and None not in found and len(found) < 2500
+    assert {r.doc_id for r in without(rows, ids).collect()} == set(range(1, 5000)) - inside | {None}
+    assert without(rows, ids.limit(0)).count() == 5000 and among(rows, ids.limit(0)).count() == 0
