@@ -5,8 +5,8 @@ take effect: toxic documents go, then identical and nearly identical ones
 but for one of each group, then documents that hold benchmark questions; the
 rest is packed.  All stages but the last return the columns of documents.
 
-Decisions are made and applied row by row, under a key that each stage gives
-its rows, so documents without a doc_id or with a shared one are judged too.
+Decisions are made and applied row by row, under a key that is unique in each
+stage, so documents without a doc_id or with a shared one are judged too.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardstream.llm import tables
 from cardstream.llm.contamination import contaminated
 from cardstream.llm.exact_duplicates import exact_duplicates
 from cardstream.llm.near_duplicates import near_duplicates
@@ -27,7 +28,10 @@ ROW_KEY = "_row_key"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The rows with a unique number each, stored so that the numbers stay."""
+    """The rows with a unique number each: the doc_id if no row lacks or shares it, else one that is stored with them."""
+    doc_id = F.col("doc_id").cast("long")
+    if docs.groupBy(doc_id.alias("id")).count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW_KEY, doc_id)
     return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed_documents")
 
 
@@ -38,7 +42,7 @@ def by_key(rows: DataFrame) -> DataFrame:
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents of keyed rows but for those whose key is a doc_id of keys."""
-    return rows.join(keys.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").drop(ROW_KEY)
+    return tables.without(rows, stored(keys.select("doc_id"), "dropped_documents"), ROW_KEY).drop(ROW_KEY)
 
 
 def one_of_each(rows: DataFrame, members: DataFrame, largest: bool) -> DataFrame:
