@@ -17,7 +17,9 @@ from cardstream.operators.summaries import daily_volume
 
 def with_transaction_time(df: DataFrame) -> DataFrame:
     """Rows that have a transaction time, with it as ``transaction_time``."""
-    return (df.withColumn("transaction_time", transaction_time())
+    # Taken out of an array, the time is computed before the filter and not once more inside it, with the parsing
+    # of the message that it needs.
+    return (df.withColumn("transaction_time", F.explode(F.array(transaction_time())))
             .where(F.col("transaction_time").isNotNull()))
 
 
