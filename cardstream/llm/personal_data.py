@@ -37,23 +37,37 @@ PATTERNS = {
 #: Anything else that could be an identifier: six characters or more with at least four digits.
 IDENTIFIER = r"(?<![\p{L}\p{N}_-])(?=[\p{L}_-]*+[0-9][\p{L}_-]*+[0-9][\p{L}_-]*+[0-9][\p{L}_-]*+[0-9])[\p{L}\p{N}_-]{6,}+"
 SPAN = "struct<kind: int, start: int, end: int, value: string, before: string>"
+#: Matches of a text are handled in blocks of this size, so that a text may hold any number of them.
+BLOCK = 256
+
+
+def _with(value: str, name: str, then: str) -> str:
+    """SQL that computes ``value`` once and uses it as ``name``."""
+    return f"transform(array({value}), {name} -> {then})[0]"
+
+
+def _blocks(items: str) -> str:
+    return f"transform(sequence(0, greatest(size({items}) - 1, 0) div {BLOCK}), i -> slice({items}, i * {BLOCK} + 1, {BLOCK}))"
 
 
 def matches(text: str, pattern: str, kind: int) -> str:
-    """SQL for the spans of a pattern in a column, with the words before each.
+    """SQL for the spans of a pattern in a column, with the two words before each.
 
     The gaps between matches come from splitting at the pattern, and their
-    lengths give the positions.
+    lengths give the positions.  The words are read backwards from the match.
     """
     quoted = pattern.replace("\\", "\\\\")
     found, gaps = f"regexp_extract_all({text}, '{quoted}', 0)", f"split({text}, '{quoted}', -1)"
-    return f"""if({text} rlike '{quoted}', aggregate(
-        filter(zip_with({found}, {gaps}, (v, g) -> struct(v as value, g as gap)), m -> m.value is not null),
-        struct(0 as at, cast(array() as array<{SPAN}>) as spans),
-        (done, m) -> struct(done.at + length(m.gap) + length(m.value) as at,
-            concat(done.spans, array(struct({kind} as kind, done.at + length(m.gap) as start,
-                done.at + length(m.gap) + length(m.value) as end, m.value as value, right(m.gap, 60) as before))) as spans),
-        done -> done.spans), cast(array() as array<{SPAN}>))"""
+    pairs = f"filter(zip_with({found}, {gaps}, (v, g) -> struct(v as value, g as gap)), m -> m.value is not null)"
+    words = r"lower(reverse(regexp_extract(reverse(m.gap), '^\\s*+(\\S++\\s++\\S++)', 1)))"
+    spans = f"""aggregate(block, struct(done.at as at, cast(array() as array<{SPAN}>) as spans),
+        (part, m) -> struct(part.at + length(m.gap) + length(m.value) as at,
+            concat(part.spans, array(struct({kind} as kind, part.at + length(m.gap) as start,
+                part.at + length(m.gap) + length(m.value) as end, m.value as value, {words} as before))) as spans))"""
+    every = f"""aggregate({_blocks('pairs')}, struct(0 as at, cast(array() as array<array<{SPAN}>>) as spans),
+        (done, block) -> {_with(spans, 'part', 'struct(part.at as at, concat(done.spans, array(part.spans)) as spans)')},
+        done -> flatten(done.spans))"""
+    return f"if({text} rlike '{quoted}', {_with(pairs, 'pairs', every)}, cast(array() as array<{SPAN}>))"
 
 
 _DIGITS = "regexp_replace(s.value, '[^0-9]', '')"
@@ -89,11 +103,11 @@ def trusted_patterns(edges: DataFrame) -> DataFrame:
         scored = edges.select("pattern", "value").join(values, "value")
         patterns = stored(
             scored.groupBy("pattern").agg(F.avg("score").alias("pattern_score"), F.sum("score").alias("known"),
-                                          F.mode("kind").alias("pattern_kind"))
+                                          F.mode("kind", True).alias("pattern_kind"))
             .where((F.col("pattern_score") >= LEAST_SCORE) & (F.col("known") >= LEAST_VALUES)), "patterns")
         values = (edges.join(patterns, "pattern", "left").groupBy("value")
                   .agg(F.max("kind").alias("seed"), F.max("pattern_score").alias("best"),
-                       F.max_by("pattern_kind", "pattern_score").alias("learned"))
+                       F.max_by("pattern_kind", F.struct("pattern_score", "pattern_kind")).alias("learned"))
                   .select("value", F.coalesce("seed", "learned").alias("kind"),
                           F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")))
     return patterns.select("pattern", F.col("pattern_kind").alias("kind"))
@@ -105,19 +119,23 @@ def personal_data(docs: DataFrame) -> DataFrame:
     Returns doc_id, the count of each fixed kind, base_sha256 (hash of the
     fixed kinds' spans), spans (all of them and the learned ones, as
     kind:start:end in characters) and n_learned.  Repeated rows each get a
-    result.  A row without a doc_id gets its fixed kinds only.  Other columns
-    are not read.
+    result.  A row without a doc_id gets its fixed kinds only.  A pattern whose
+    known values are of several kinds takes the most frequent one, the first in
+    ``KINDS`` if there are more; a value with several equally good patterns takes
+    the last in ``KINDS``.  Other columns are not read.
     """
-    overlap = "exists(base, b -> b.start < s.end and s.start < b.end)"
+    overlap = ("exists(base_blocks, k -> k.start < s.end and s.start < k.end"
+               " and exists(k.spans, b -> b.start < s.end and s.start < b.end))")
+    blocks = f"transform({_blocks('base')}, b -> struct(array_min(b.start) as start, array_max(b.end) as end, b as spans))"
+    others = f"filter({matches('text', IDENTIFIER, -1)}, s -> not coalesce({overlap}, false))"
     found = (id_texts(docs).withColumn("text", F.coalesce("text", F.lit("")))
              .withColumn("base", entities())
-             .withColumn("others", F.expr(f"filter({matches('text', IDENTIFIER, -1)}, s -> not {overlap})")))
+             .withColumn("others", F.expr(_with(blocks, "base_blocks", others))))
     found = stored(found.select("doc_id", "base", "others"), "entities")
-    last_words = F.lower(F.regexp_extract("s.before", r"(?<!\S)(\S++\s++\S++)\s*+$", 1))
     seen = (found.where("doc_id is not null and (size(base) > 0 or size(others) > 0)")
             .select("doc_id", F.explode(F.concat("base", "others")).alias("s"))
             .select("doc_id", F.nullif(F.col("s.kind"), F.lit(-1)).alias("kind"), "s.start", "s.end", "s.value",
-                    last_words.alias("pattern")).where("pattern <> ''"))
+                    F.col("s.before").alias("pattern")).where("pattern <> ''"))
     patterns = trusted_patterns(seen.select("pattern", "value", "kind"))
     learned = (seen.where("kind is null").select("doc_id", "start", "end", "pattern").distinct()
                .join(patterns, "pattern").groupBy("doc_id")

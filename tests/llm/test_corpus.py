@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 from tokenizers import Tokenizer
@@ -68,6 +69,37 @@ def test_fixed_kinds_of_personal_data(spark):
     assert (row[1].spans, row[2].n_email) == ("", 1)
 
 
+def _luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def _fixed_kinds(text):
+    """All valid spans, read with plain patterns."""
+    found = []
+    for kind, pattern in enumerate([r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                                    r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if (kind == 0 or kind == 1 and all(int(p) <= 255 for p in m[0].split("."))
+                    or kind == 2 and 14 <= len(digits) <= 19 and _luhn(digits) or kind == 3 and 10 <= len(digits) <= 15):
+                found.append((m.start(), kind, m.end()))
+    return ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in sorted(found))
+
+
+def test_fixed_kinds_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    parts = ["@", ".", "-", " ", "+", "a", "é", "😀", "(", "10.0.0.1", "1.2.3", "256", "x@y.z", "4539 5787 6362 1486",
+             "+1 201 555 0123", "0", "7", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1500)]
+    # More matches than one block holds, of two kinds in turn.
+    texts.append("call 10.1.2.3 or x@y.z now, " * (2 * personal_data.BLOCK))
+    rows = personal_data.personal_data(table(spark, texts)).collect()
+    fixed = {r.doc_id: [s for s in r.spans.split(",") if s] for r in rows if not r.n_learned}
+    assert len(fixed) > 1000 and len(texts) - 1 in fixed
+    assert all(",".join(spans) == _fixed_kinds(texts[i]) for i, spans in fixed.items())
+
+
 def test_identifiers_are_learned_from_the_context_of_known_ones(spark):
     known = [f"please call number +1 201 555 {i:04d} today" for i in range(20)]
     rows = personal_data.personal_data(table(spark, [*known, "please call number ext-77410 now", "lot size 123456"])) \
