@@ -72,8 +72,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
-def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One row per group of byte-equal (key, value); the earliest copy represents it.
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """One message per group of byte-equal (key, value), the earliest copy, with the number of copies.
 
     Earliest means smallest broker_ts, then log_offset, then log_partition.
     The grouping shuffles by the message bytes, so a hot key spreads over as
@@ -82,12 +82,13 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     first = F.min(F.struct("broker_ts", "log_offset", "log_partition"))
     grouped = messages.groupBy("msg_key", "msg_value").agg(
         first.alias("f"), F.count(F.lit(1)).alias("copies"))
-    return grouped.select(
-        F.col("f.log_partition").alias("log_partition"),
-        F.col("f.log_offset").alias("log_offset"),
-        F.col("msg_key").cast("string").alias("message_key"),
-        F.col("f.broker_ts").alias("broker_ts"),
-        "copies")
+    return grouped.select("f.log_partition", "f.log_offset", "msg_key", "msg_value", "f.broker_ts", "copies")
+
+
+def dedup_messages(messages: DataFrame) -> DataFrame:
+    """The messages that ``first_deliveries`` keeps, by position and key."""
+    return first_deliveries(messages).select(
+        "log_partition", "log_offset", F.col("msg_key").cast("string").alias("message_key"), "broker_ts", "copies")
 
 
 def partition_balance(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardstream.operators import (analyses, card_windows, distinct_counts, fraud_review, gold_audit,
-                                  rankings, summaries, time_series, topic_health)
+                                  history, rankings, summaries, time_series, topic_health)
 from cardstream.session import read_table, table_path
 from cardstream.sources import topic
 
@@ -288,6 +288,21 @@ def common_purchase_points(spark, data_dir):
     return fraud_review.common_purchase_points(decoded(spark, data_dir))
 
 
+def _delivered_once(spark, data_dir) -> DataFrame:
+    """Decoded messages without repeated deliveries and retried sends."""
+    return topic.decode(topic_health.first_deliveries(messages(spark, data_dir)))
+
+
+def fraud_feature_history(spark, data_dir):
+    """Training features: the history of card and merchant as known when each transaction arrived."""
+    return history.fraud_features(_delivered_once(spark, data_dir))
+
+
+def refunds_beyond_purchases(spark, data_dir):
+    """Refunds that exceed what the card had spent at that merchant until then."""
+    return history.excess_refunds(_delivered_once(spark, data_dir))
+
+
 def gold_merchant_audit(spark, data_dir):
     """Keys of the merchant gold table that are duplicated, missing, unknown or stale."""
     return gold_audit.audit_gold(read_table(spark, data_dir, "gold_merchant_prior"),

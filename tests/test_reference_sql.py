@@ -27,7 +27,8 @@ def test_matches_reference(spark, sf001, name):
 @pytest.mark.parametrize("name", ["enriched_transactions", "hourly_patterns", "card_spend_sessions",
                                   "schema_drift_report", "malformed_message_quarantine",
                                   "fraud_amount_threshold_curve", "user_city_spread_velocity",
-                                  "common_purchase_points", "gold_merchant_audit"])
+                                  "common_purchase_points", "gold_merchant_audit",
+                                  "fraud_feature_history", "refunds_beyond_purchases"])
 def test_matches_reference_on_odd_rows(spark, data_root, name):
     odd = str(data_root / "odd")
     ref = duckdb_frame(odd, reference_sql.reference_sql(name))
