@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardstream.operators import analyses, extract, ingest, upsert
 from cardstream.plans.batch import MESSAGES, transactions
+from cardstream.operators.star_schema import StarSchema
 from cardstream.session import new_run_dir, read_table, work_root
 from cardstream.sources.files import read_sink_folder
 from cardstream.sources.topic import stream_messages
@@ -112,6 +113,15 @@ def csv_backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(spark, topic, f"{run}/lake").gold_table(spark, "user_behavior")
 
 
+def bi_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transactions as facts and dimensions for BI tools; return the facts, which hold no card numbers."""
+    run = new_run_dir(spark, "star_schema")
+    transactions(spark, data_dir).write.parquet(f"{run}/bronze")
+    star = StarSchema(spark, f"{run}/star")
+    star.load(0, spark.read.parquet(f"{run}/bronze"))
+    return star.table("facts")
+
+
 def gold_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh merchant totals into the existing merchant gold table.
 
