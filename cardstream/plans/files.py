@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardstream.operators import analyses, extract, ingest, upsert
+from cardstream.operators import analyses, extract, ingest, restore, upsert
 from cardstream.plans.batch import MESSAGES, transactions
 from cardstream.operators.star_schema import StarSchema
 from cardstream.session import new_run_dir, read_table, work_root
@@ -80,6 +80,16 @@ def bi_extract_naive_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_rows(lines, log, naive=True)
 
 
+def bronze_restore_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the bronze table from the feed's committed parts and return it; rejected records are set aside."""
+    run = new_run_dir(spark, "bronze_restore")
+    restore.feed_records(*_parts(spark, data_dir)).write.parquet(f"{run}/records")
+    records = spark.read.parquet(f"{run}/records")
+    restore.rejected_records(records).write.parquet(f"{run}/rejects")
+    restore.restored_transactions(records).write.parquet(f"{run}/bronze")
+    return spark.read.parquet(f"{run}/bronze")
+
+
 def _publish_records(spark: SparkSession, data_dir: str, topic: str) -> None:
     """Send the accepted records of the raw CSV files to a topic; rejected lines go beside it, with their reason."""
     lines = read_table(spark, data_dir, RAW_LINES)
