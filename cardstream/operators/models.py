@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cardstream.functions.enrich import real_date
 from cardstream.functions.measures import has_error, is_fraud
+from cardstream.session import work_root
 
 SPLIT_DATE = "2024-03-01"
 NIGHT_HOURS = (0, 1, 2, 3, 4, 5)
@@ -183,8 +184,12 @@ def user_profiles(txns: DataFrame) -> DataFrame:
 
 
 def spend_segments(txns: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster users into ``k`` spending segments with k-means on scaled profiles."""
-    profiles = user_profiles(txns).na.fill(0.0, subset=SEGMENT_FEATURES)
+    """Cluster users into ``k`` spending segments with k-means on scaled profiles.
+
+    The profiles are stored once, since scaling, clustering and the result all read them.
+    """
+    work_root(txns.sparkSession)
+    profiles = user_profiles(txns).na.fill(0.0, subset=SEGMENT_FEATURES).checkpoint()
     asm = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")

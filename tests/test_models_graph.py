@@ -23,7 +23,7 @@ def test_segments_cover_every_user_once(spark, sf001):
     users = (batch.transactions(spark, sf001).where("user_id is not null and user_id <> ''")
              .select("user_id").distinct().count())
     assert len(seg) == users and seg.user_id.is_unique
-    assert seg.segment.between(0, 3).all()
+    assert set(seg.segment) == {0, 1, 2, 3}
 
 
 def _union_find(pairs):
