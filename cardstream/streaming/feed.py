@@ -58,9 +58,15 @@ def start_csv_sink(feed: DataFrame, sink_path: str, checkpoint: str, *, catch_up
 
 def start_console(feed: DataFrame, *, rows: int = 20, catch_up: bool = True,
                   checkpoint: str | None = None) -> StreamingQuery:
-    """Print each micro-batch untruncated."""
-    writer = (feed.writeStream.format("console").option("truncate", "false")
-              .option("numRows", str(rows)).outputMode("append"))
+    """Print the first rows of each micro-batch, with whole values.
+
+    Only the printed rows come to the driver; Spark's own console sink brings it the whole batch.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+
+    writer = feed.writeStream.foreachBatch(show).outputMode("append")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if catch_up else writer

@@ -114,6 +114,16 @@ def test_feed_parts_read_back_unchanged(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_preview_takes_only_the_rows_it_prints(spark, scratch, capsys):
+    from cardstream.streaming import feed
+    spark.range(0, 800, 1, 1).write.parquet(f"{scratch}/rows")
+    # A row far behind the printed ones can't be computed, so a preview that takes whole batches fails.
+    value = F.when(F.col("id") < 400, F.col("id")).otherwise(F.raise_error(F.lit("not to be taken")).cast("long"))
+    rows = spark.readStream.schema("id long").parquet(f"{scratch}/rows").select(value.alias("value"))
+    feed.start_console(rows, rows=5).awaitTermination()
+    assert "only showing top 5 rows" in capsys.readouterr().out
+
+
 def test_fraud_alerts_are_exactly_the_fraud_rows(spark, sf001):
     got = streams.fraud_alert_stream(spark, sf001)
     want = batch.transactions(spark, sf001).where(F.col("is_fraud") == "Yes").select(*got.columns)
