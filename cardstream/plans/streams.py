@@ -10,18 +10,22 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.operators.analyses import ANALYSES
 from cardstream.session import new_run_dir, read_table, table_path
 from cardstream.sources.batch_log import BatchLog
-from cardstream.sources.topic import stream_messages
+from cardstream.sources.topic import read_messages, stream_messages
 from cardstream.streaming import active_users, alerts, bronze, feed, gold, medallion
 
 MESSAGES = "card_messages"
 #: Rows of each micro-batch that the console preview prints.
 PREVIEW_ROWS = 20
+#: Micro-batches in which the running totals replay bronze, at most.
+REPLAY_BATCHES = 4
 LEDGER = "stream_checkpoint"
 
 
@@ -101,15 +105,17 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_totals_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch, the cumulative merchant totals of only the keys that batch changed.
 
-    Bronze holds a few files, each with whole topic partitions, and is
-    replayed one file per micro-batch, so the update stream has several
-    batches to show.
+    Bronze is replayed in a few micro-batches, so the update stream has
+    several to show.  Each takes its share of the files, which grow in number
+    with the topic, so no task has to take a fixed part of all rows.
     """
     run = new_run_dir(spark, "running_totals")
+    messages = read_messages(spark, table_path(data_dir, MESSAGES)).count()
     bronze.run_bronze(topic_stream(spark, data_dir), f"{run}/bronze", f"{run}/bronze_checkpoint",
-                      files_by_partition=4)
+                      rows_per_file=ceil(messages / REPLAY_BATCHES))
+    files = len(spark.read.parquet(f"{run}/bronze").inputFiles())
     spec = ANALYSES["merchant_performance"]
-    stream = bronze.read_bronze_stream(spark, f"{run}/bronze", max_files_per_trigger=1)
+    stream = bronze.read_bronze_stream(spark, f"{run}/bronze", max_files_per_trigger=ceil(files / REPLAY_BATCHES))
     log = BatchLog(spark, f"{run}/updates")
     q = (spec.aggregate(stream).writeStream.outputMode("update")
          .foreachBatch(gold.log_batches(log)).option("checkpointLocation", f"{run}/checkpoint")

@@ -105,6 +105,18 @@ def test_update_stream_emits_only_changed_keys(spark, sf001):
     assert len(log) < log.batch_id.nunique() * len(want)
 
 
+def test_update_stream_spreads_a_large_topic_over_more_files(spark, sf001, scratch, monkeypatch):
+    messages = read_messages(spark, f"{sf001}/card_messages.parquet")
+    for _ in range(3):
+        messages.repartition(8).write.mode("append").parquet(f"{scratch}/card_messages.parquet")
+    monkeypatch.setattr(streams, "new_run_dir", lambda _, name: f"{scratch}/{name}")
+    log = streams.running_totals_update_stream(spark, scratch).toPandas()
+    files = spark.read.parquet(f"{scratch}/running_totals/bronze").inputFiles()
+    assert 1 < log.batch_id.nunique() <= streams.REPLAY_BATCHES < len(files)
+    last = log.sort_values("batch_id").groupby(["merchant_name", "merchant_city", "mcc"], dropna=False).tail(1)
+    assert last.transaction_count.sum() == 3 * messages.count()
+
+
 def test_feed_parts_read_back_unchanged(spark, sf001):
     got = streams.feed_csv_parts(spark, sf001)
     assert got.columns == ENRICHED_COLUMNS
