@@ -30,6 +30,9 @@ NIGHT_HOURS = (0, 1, 2, 3, 4, 5)
 _CATEGORICAL = ["use_chip", "amount_category", "mcc"]
 _NUMERIC = ["log_amount", "refund", "night", "hour_f", "weekend", "error", "online",
             "user_amount_ratio", "user_history", "mcc_fraud_rate"]
+#: What history and features are made from.
+_SOURCES = ["user_id", "mcc", "amount", "hour", "is_weekend", "errors", "merchant_city", "use_chip",
+            "amount_category", "label"]
 
 
 class FraudModel(NamedTuple):
@@ -105,7 +108,8 @@ def train_fraud_model(train_rows: DataFrame, model_path: str) -> FraudModel:
     read them instead of deriving them again.
     """
     spark = train_rows.sparkSession
-    train_rows.persist()
+    # A stored row has all its columns computed, so only the needed ones are stored.
+    train_rows = train_rows.select(*_SOURCES).persist()
     try:
         for name, table in history(train_rows).items():
             table.write.parquet(f"{model_path}/history/{name}")

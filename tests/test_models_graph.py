@@ -97,6 +97,13 @@ def test_saved_model_scores_the_stream_like_the_batch(spark, sf001, scratch):
     assert a == b
 
 
+def test_training_computes_only_the_columns_it_needs(spark, sf0001, scratch):
+    train, _ = models.split(batch.transactions(spark, sf0001))
+    unused = F.raise_error(F.lit("not needed")).cast("string")
+    model = models.train_fraud_model(train.withColumns({"zip_code": unused, "card_number": unused}), f"{scratch}/model")
+    assert models.fraud_score(model, train).count() == train.count()
+
+
 def test_long_chain_becomes_one_group(spark):
     # Made-up chain: user i shares card i with user i+1, ids ordered so the smallest is last.
     n = 40
