@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cardstream.functions.measures import finish_standard, is_fraud, standard_aggs
 from cardstream.operators.time_series import with_transaction_time
 from cardstream.sources.topic import bronze_rows
+from cardstream.streaming.gold import start_with_state
 
 ALERT_COLUMNS = ["log_partition", "log_offset", "user_id", "card_number", "amount", "merchant_name",
                  "merchant_city", "mcc", "use_chip", "transaction_datetime", "amount_category"]
+#: The state has a row per open hour, however large the topic is; every partition costs files in each micro-batch.
+HOURLY_STATE_PARTITIONS = 8
 
 
 def fraud_alerts(messages: DataFrame) -> DataFrame:
@@ -44,8 +47,13 @@ def watermarked_hourly_totals(messages: DataFrame, lateness: str = "2 hours") ->
 
 def start_hourly_totals(messages: DataFrame, out_path: str, checkpoint: str, *,
                         lateness: str = "2 hours", catch_up: bool = True,
-                        interval: str = "1 minute") -> StreamingQuery:
+                        interval: str = "1 minute",
+                        state_partitions: int | None = HOURLY_STATE_PARTITIONS) -> StreamingQuery:
+    """Append the totals of closed windows to a Parquet table, checkpointed.
+
+    ``state_partitions`` is as in ``gold.start_gold``.
+    """
     writer = (watermarked_hourly_totals(messages, lateness).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime=interval)
-    return writer.start(out_path)
+    return start_with_state(messages.sparkSession, lambda: writer.start(out_path), state_partitions)

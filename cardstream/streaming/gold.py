@@ -39,6 +39,20 @@ def upsert_batches(store: GoldStore) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def start_with_state(spark: SparkSession, start: Callable[[], StreamingQuery],
+                     state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose state, where its checkpoint is new, has ``state_partitions`` partitions."""
+    if state_partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, old)
+
+
 def start_gold(spark: SparkSession, bronze: DataFrame, analysis: Analysis, gold_path: str,
                checkpoint: str, *, catch_up: bool = True, interval: str = DEFAULT_INTERVAL,
                state_partitions: int | None = None) -> StreamingQuery:
@@ -55,15 +69,7 @@ def start_gold(spark: SparkSession, bronze: DataFrame, analysis: Analysis, gold_
               .option("checkpointLocation", checkpoint)
               .queryName(f"gold_{analysis.name}_{abs(hash(gold_path)) % 10**8}"))
     writer = writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime=interval)
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, old)
+    return start_with_state(spark, writer.start, state_partitions)
 
 
 def run_gold(spark: SparkSession, bronze_path: str, name: str, gold_path: str, checkpoint: str, *,

@@ -248,6 +248,24 @@ def test_state_partitions_fixed_at_first_start(spark, sf0001, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_hourly_totals_keep_few_state_partitions(spark, sf0001, scratch):
+    """The open hours are few, so many shuffle partitions must not become as many state files in each batch."""
+    import os
+
+    from cardstream.streaming import alerts
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        alerts.start_hourly_totals(streams.topic_stream(spark, sf0001), f"{scratch}/totals",
+                                   f"{scratch}/cp").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = [d for d in os.listdir(f"{scratch}/cp/state/0") if d.isdigit()]
+    assert len(kept) == alerts.HOURLY_STATE_PARTITIONS
+    assert spark.read.parquet(f"{scratch}/totals").count() > 0
+
+
 def test_continuous_gold_follows_bronze(spark, sf0001, scratch):
     """A processing-time gold stream keeps its table equal to the batch totals as bronze grows."""
     msgs = read_messages(spark, f"{sf0001}/card_messages.parquet")
